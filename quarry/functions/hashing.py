@@ -7,8 +7,6 @@ wherever and whenever the row is processed.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,25 +17,3 @@ def unit_uniform(*keys: Column) -> Column:
     """A uniform number in [0, 1) from a 64-bit hash of ``keys``."""
     h = F.xxhash64(*keys)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
-
-
-def _poisson_one_cdf(max_k: int) -> list[float]:
-    total, term, out = 0.0, math.exp(-1.0), []
-    for k in range(max_k + 1):
-        total += term
-        out.append(total)
-        term /= k + 1
-    return out
-
-
-def poisson_one(u: Column, max_k: int = 16) -> Column:
-    """Invert the Poisson(1) distribution at a uniform ``u``: the resampling weight of one draw.
-
-    Beyond ``max_k`` the remaining probability is below 1e-14, so larger counts are folded into
-    ``max_k + 1``.
-    """
-    cdf = _poisson_one_cdf(max_k)
-    expr = F.when(u < F.lit(cdf[0]), F.lit(0))
-    for k in range(1, max_k + 1):
-        expr = expr.when(u < F.lit(cdf[k]), F.lit(k))
-    return expr.otherwise(F.lit(max_k + 1))

@@ -1,10 +1,8 @@
 """A reproducible, distributed bootstrap of quantile differences between two arms.
 
-Each replicate resamples every arm with replacement. Instead of drawing exactly ``n`` users, each
-user gets an independent Poisson(1) weight per replicate (the Poisson bootstrap of Hanley and
-MacGibbon, 2006), which needs no coordination between tasks. The weight is a function of a hash
-of ``(seed, replicate, arm, user)``, so a rerun, a retried task or another partition count draws
-the same resamples. Weighted quantiles are exact: each replicate's quantile is bracketed by the
+Each replicate resamples every arm's ``n`` users ``n`` times with replacement. Every draw is a
+function of a hash of ``(seed, replicate, arm, draw number)``, so a rerun or a retried task draws
+the same resamples; draws are generated and counted in parallel, one batch per user row. Weighted quantiles are exact: each replicate's quantile is bracketed by the
 arm's own quantiles widened by several bootstrap standard errors, so only a narrow band of values
 is ordered per replicate, and a missed bracket falls back to the whole range.
 """
@@ -13,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import poisson_one, unit_uniform
+from quarry.functions.hashing import unit_uniform
 from quarry.operators.quantiles import exact_quantiles, weighted_quantiles
+from quarry.session import work_root
 
 QUARTILES = (0.25, 0.5, 0.75)
 _GRID = 1000
@@ -43,6 +42,46 @@ def _arm_brackets(totals: DataFrame, arm: str, probs: Sequence[float], accuracy:
     return sk.select(arm, F.inline(F.array(*rows)))
 
 
+def index_within(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Number the rows of each ``key`` group 0..n-1 in ``order``, and add the group size ``_n``.
+
+    The rows are range-partitioned by (key, order), so a large group spans many tasks and the
+    partitions follow the global order. Rows are numbered inside each (group, partition) slice and
+    offset by the sizes of the slices before it; only the small table of slice sizes is ordered
+    per group. The numbering is the rank by ``order``, whatever the input's partitioning, and the
+    result is checkpointed so that every later use sees the same numbers.
+    """
+    tagged = df.repartitionByRange(key, order).withColumn("_pid", F.spark_partition_id())
+    within = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_pid").orderBy(order)) - 1)
+    sizes = within.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+                           F.sum("_c").over(Window.partitionBy(key)).alias("_n"))
+    numbered = within.join(F.broadcast(offsets), [key, "_pid"], "inner") \
+        .withColumn("_idx", (F.col("_off") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_off")
+    work_root(df.sparkSession)
+    return numbered.checkpoint(eager=True)
+
+
+def resample_weights(totals: DataFrame, arm: str = "arm", user: str = "user_id", replicates: int = 1000,
+                     seed: int = 42) -> DataFrame:
+    """Per replicate, arm and user: how often the user is drawn when the arm's ``n`` users are
+    resampled ``n`` times with replacement. Users drawn zero times are omitted.
+
+    Draw ``j`` of replicate ``r`` picks user number ``floor(u * n)`` of the arm, with ``u`` hashed
+    from ``(seed, r, arm, j)``. Each user row emits the draws of its own number ``j``, so the
+    ``n * replicates`` draws are generated and counted in parallel.
+    Output: ``replicate, arm, user, _x`` (the user's total) and ``_w`` (the draw count).
+    """
+    indexed = index_within(totals.select(arm, user, F.col("total").cast("double").alias("_x")), arm, user)
+    draws = indexed.select(arm, "_n", "_idx", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    u = unit_uniform(F.lit(seed), F.col("replicate"), F.col(arm).cast("string"), F.col("_idx"))
+    picks = draws.select("replicate", arm, F.floor(u * F.col("_n")).cast("long").alias("_idx"))
+    counts = picks.groupBy("replicate", arm, "_idx").agg(F.count(F.lit(1)).alias("_w"))
+    return counts.join(indexed.select(arm, "_idx", user, "_x"), [arm, "_idx"], "inner") \
+        .select("replicate", arm, user, "_x", "_w")
+
+
 def bootstrap_replicates(totals: DataFrame, arm: str = "arm", user: str = "user_id",
                          probs: Sequence[float] = QUARTILES, replicates: int = 1000, seed: int = 42,
                          control: str = "control", treatment: str = "test") -> DataFrame:
@@ -53,10 +92,7 @@ def bootstrap_replicates(totals: DataFrame, arm: str = "arm", user: str = "user_
     Output: ``replicate, quantile, control, test, diff`` with ``quantile`` in percent.
     """
     base = totals.where(F.col(arm).isin(control, treatment)).select(arm, user, F.col("total").cast("double"))
-    expanded = base.select(arm, user, "total", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = unit_uniform(F.lit(seed), F.col("replicate"), F.col(arm), F.col(user).cast("string"))
-    weighted = expanded.select("replicate", arm, F.col("total").alias("_x"), poisson_one(u).cast("long").alias("_w")) \
-        .where(F.col("_w") > 0)
+    weighted = resample_weights(base, arm, user, replicates, seed).select("replicate", arm, "_x", "_w")
     brackets = _arm_brackets(base, arm, probs)
     names = [f"_v{i}" for i in range(len(probs))]
     q = weighted_quantiles(weighted, ["replicate", arm], brackets, [arm], probs, names=names)
