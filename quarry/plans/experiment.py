@@ -247,7 +247,7 @@ def payer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """1000 Poisson-bootstrap replicates of the test-minus-control payer-total quartiles."""
+    """1000 bootstrap replicates of the test-minus-control payer-total quartiles."""
     totals = _positive_payer_totals(_experiment(spark, data_dir))
     return bootstrap.bootstrap_replicates(totals, replicates=1000, seed=42, control=CONTROL, treatment=TREATMENT)
 

@@ -41,17 +41,32 @@ def test_interval_close_to_a_large_bootstrap(spark, sf001):
     c = totals[totals.arm == "control"]["total"].to_numpy()
     t = totals[totals.arm == "test"]["total"].to_numpy()
     n_rep = 20_000
+    # The interval ends are the 2.5% and 97.5% points of 1000 replicates. Quantile differences of
+    # a few hundred payers take lumpy values, so the ends are compared by their rank in a large
+    # numpy bootstrap: each must sit within four order-statistic standard errors of its level.
     for q in (25, 50, 75):
         cs = np.percentile(rng.choice(c, (n_rep, len(c))), q, axis=1)
         ts = np.percentile(rng.choice(t, (n_rep, len(t))), q, axis=1)
         diffs = ts - cs
-        sd = diffs.std()
-        lo, hi = np.percentile(diffs, [2.5, 97.5])
-        assert abs(got.loc[q, "lo"] - lo) <= 0.3 * sd
-        assert abs(got.loc[q, "hi"] - hi) <= 0.3 * sd
+        for level, col in ((0.025, "lo"), (0.975, "hi")):
+            rank = (diffs < got.loc[q, col]).mean()
+            tol = 4 * np.sqrt(level * (1 - level) / 1000)
+            assert abs(rank - level) <= tol, (q, col, rank)
         assert got.loc[q, "observed_diff"] == np.percentile(t, q) - np.percentile(c, q)
 
 
+def test_every_user_is_drawn_once_per_replicate_on_average(spark, sf001):
+    totals = _payer_totals(spark, sf001)
+    reps = 2000
+    weights = bootstrap.resample_weights(totals, replicates=reps, seed=7).toPandas()
+    per_user = weights.groupby(["arm", "user_id"])["_w"].sum() / reps
+    sizes = totals.groupBy("arm").count().toPandas().set_index("arm")["count"]
+    for arm, grp in per_user.groupby(level=0):
+        assert len(grp) == sizes[arm]
+        assert abs(grp.mean() - 1.0) < 1e-9
+        assert grp.std() < 2 * np.sqrt(1.0 / reps)
+
+
 def test_approx_quantiles_within_rank_bound(spark, sf001):
     got = history.approx_deposit_quantiles(spark, sf001).toPandas().set_index("country_code")
     events = read_table(spark, sf001, "app_events").where(F.col("amount").isNotNull()).select("country_code", "amount").toPandas()
