@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 from quarry.operators.quantiles import exact_quantiles
 
 
+_ALL = "_all"
+
+
+def _keyed(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Group keys for ``by``; an ungrouped summary uses one constant key, so every step is keyed."""
+    if by:
+        return df, list(by)
+    return df.withColumn(_ALL, F.lit(0)), [_ALL]
+
+
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join per-group statistics (one row per group, bounded groups) back to the rows."""
-    if not by:
-        return df.crossJoin(F.broadcast(stats))
     renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in by], *[c for c in stats.columns if c not in by])
     cond = None
     for k in by:
@@ -31,20 +39,18 @@ def describe(df: DataFrame, column: str, by: Sequence[str] = (), percentiles: Se
     Quantiles are exact and interpolated at rank ``p(n-1)``. A group with no value has ``n = 0``
     and NULL statistics; with no ``by`` the result always has one row.
     """
-    by = list(by)
+    out_by = list(by)
     names = list(names or [f"p{round(p * 100):02d}" for p in percentiles])
     c = F.col(column)
-    moments = df.groupBy(*by).agg(
-        F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-        F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"),
-    )
+    stats = [F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
+             F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max")]
+    # A global aggregate has one row even over no input; the constant key then joins the quantiles.
+    moments = df.groupBy(*out_by).agg(*stats) if out_by else df.agg(*stats).withColumn(_ALL, F.lit(0))
+    df, by = _keyed(df, out_by)
     q = exact_quantiles(df, column, percentiles, by=by, names=names).drop("n")
-    if by:
-        joined = moments.join(q, [moments[k].eqNullSafe(q[k]) for k in by], "left") \
-            .select(*[moments[k] for k in by], *[c for c in moments.columns if c not in by], *names)
-    else:
-        joined = moments.crossJoin(q)
-    return joined.select(*by, "n", "mean", "std", "min", *names, "max")
+    joined = moments.join(q, [moments[k].eqNullSafe(q[k]) for k in by], "left") \
+        .select(*[moments[k] for k in by], *[c for c in moments.columns if c not in by], *names)
+    return joined.select(*out_by, "n", "mean", "std", "min", *names, "max")
 
 
 def iqr_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
@@ -53,14 +59,14 @@ def iqr_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float =
     ``low = max(q1 - k*iqr, min)``, ``high = min(q3 + k*iqr, max)``; ``outliers`` counts values
     strictly above ``high`` and ``share_pct`` is their percentage of ``n``, to 2 places.
     """
-    by = list(by)
+    out_by = list(by)
+    df, by = _keyed(df, out_by)
     c = F.col(column)
     q = exact_quantiles(df, column, [0.25, 0.75], by=by, names=["q1", "q3"])
     rng = df.where(c.isNotNull()).groupBy(*by).agg(F.min(c).cast("double").alias("_min"),
                                                      F.max(c).cast("double").alias("_max"))
-    stats = (q.join(rng, [q[k].eqNullSafe(rng[k]) for k in by], "inner").select(*[q[k] for k in by], "n", "q1", "q3",
-                                                                              "_min", "_max")
-             if by else q.crossJoin(rng))
+    stats = q.join(rng, [q[k].eqNullSafe(rng[k]) for k in by], "inner") \
+        .select(*[q[k] for k in by], "n", "q1", "q3", "_min", "_max")
     stats = stats.withColumn("iqr", F.col("q3") - F.col("q1")) \
         .withColumn("low", F.greatest(F.col("q1") - F.lit(k) * F.col("iqr"), F.col("_min"))) \
         .withColumn("high", F.least(F.col("q3") + F.lit(k) * F.col("iqr"), F.col("_max")))
@@ -68,10 +74,9 @@ def iqr_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float =
                       stats.select(*by, "high"), by) \
         .groupBy(*by).agg(F.count_if(F.col("_v") > F.col("high")).alias("outliers"))
     out = stats.join(counted, [stats[k].eqNullSafe(counted[k]) for k in by], "left") \
-        .select(*[stats[k] for k in by], *[c for c in stats.columns if c not in by], "outliers") \
-        if by else stats.crossJoin(counted)
+        .select(*[stats[k] for k in by], *[c for c in stats.columns if c not in by], "outliers")
     return out.select(
-        *by, "n", "q1", "q3", "iqr", "low", "high", F.coalesce("outliers", F.lit(0)).alias("outliers"),
+        *out_by, "n", "q1", "q3", "iqr", "low", "high", F.coalesce("outliers", F.lit(0)).alias("outliers"),
         F.round(F.try_divide(F.col("outliers") * F.lit(100.0), F.col("n").cast("double")), 2).alias("share_pct"),
     )
 
@@ -79,7 +84,8 @@ def iqr_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float =
 def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Box-plot numbers: quartiles, whiskers at the furthest observations inside the fences, and the
     counts beyond each whisker."""
-    by = list(by)
+    out_by = list(by)
+    df, by = _keyed(df, out_by)
     c = F.col(column)
     q = exact_quantiles(df, column, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
     fences = q.withColumn("_lf", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
@@ -97,9 +103,8 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5
     for part in (whiskers, beyond):
         out = (out.join(part, [out[k].eqNullSafe(part[k]) for k in by], "left")
                .select(*[out[k] for k in by], *[c for c in out.columns if c not in by],
-                       *[c for c in part.columns if c not in by])
-               if by else out.crossJoin(part))
-    return out.select(*by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "below", "above")
+                       *[c for c in part.columns if c not in by]))
+    return out.select(*out_by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "below", "above")
 
 
 def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +114,8 @@ def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) ->
     value falls in bin 1 and every bin has ``lo = hi``. NULL values are skipped, so counts sum to
     the non-null count. Output: ``by, bin, lo, hi, rows``.
     """
-    by = list(by)
+    out_by = list(by)
+    df, by = _keyed(df, out_by)
     c = F.col(column)
     vals = df.where(c.isNotNull()).select(*by, c.cast("double").alias("_v"))
     rng = vals.groupBy(*by).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
@@ -140,7 +146,7 @@ def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) ->
     )
     cond = [spine[k].eqNullSafe(counts[k]) for k in by] + [spine["bin"] == counts["bin"]]
     return spine.join(counts, cond, "left").select(
-        *[spine[k] for k in by], spine["bin"].cast("int").alias("bin"), "lo", "hi",
+        *[spine[k] for k in out_by], spine["bin"].cast("int").alias("bin"), "lo", "hi",
         F.coalesce(counts["rows"], F.lit(0)).cast("long").alias("rows"))
 
 
@@ -152,7 +158,8 @@ def kde_curve(df: DataFrame, column: str, by: Sequence[str] = (), points: int =
     rows times points and no group is gathered in one place. Groups with ``n < 2`` or ``h = 0`` give
     no rows. Output: ``by, point, x, density``.
     """
-    by = list(by)
+    out_by = list(by)
+    df, by = _keyed(df, out_by)
     c = F.col(column)
     vals = df.where(c.isNotNull()).select(*by, c.cast("double").alias("_v"))
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"),
@@ -167,7 +174,7 @@ def kde_curve(df: DataFrame, column: str, by: Sequence[str] = (), points: int =
     contrib = _attach(vals, grid, by)
     z = (F.col("x") - F.col("_v")) / F.col("_h")
     dens = contrib.groupBy(*by, "point", "x", "_n", "_h").agg(F.sum(F.exp(F.lit(-0.5) * z * z)).alias("_k"))
-    return dens.select(*by, F.col("point").cast("int").alias("point"), "x",
+    return dens.select(*out_by, F.col("point").cast("int").alias("point"), "x",
                        (F.col("_k") * F.lit(norm) / (F.col("_n") * F.col("_h"))).alias("density"))
 
 

@@ -50,10 +50,13 @@ def _step_reach(log: DataFrame, keys: Sequence[str], steps: Sequence[str], event
 
 def _rates(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach first-step and previous-step users by joining the (tiny) count table to itself."""
+    keys = list(keys) or ["_all"]
+    if keys == ["_all"]:
+        counts = counts.withColumn("_all", F.lit(0))
     first = counts.where(F.col("step_no") == 1).select(*keys, F.col("users").alias("_first"))
     prev = counts.select(*keys, (F.col("step_no") + 1).alias("step_no"), F.col("users").alias("_prev"))
-    out = counts.join(first, list(keys), "left") if keys else counts.crossJoin(first)
-    return out.join(prev, [*keys, "step_no"], "left")
+    out = counts.join(first, keys, "left").join(prev, [*keys, "step_no"], "left")
+    return out.drop("_all")
 
 
 def funnel(log: DataFrame, spark: SparkSession, steps: Sequence[str] = FUNNEL_STEPS, event: str = "event_name",

@@ -201,10 +201,13 @@ def listing_join_audit(flats: DataFrame, advertisement: DataFrame, city: DataFra
         .agg(F.count(F.lit(1)).alias("advertisement_without_flat"))
     checks = ("flat_without_advertisement", "advertisement_without_flat", "unknown_type", "unknown_city",
               "null_city_name")
-    both = flat_counts.crossJoin(orphans)
-    return both.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows")) for c in checks
+    flat_rows = flat_counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows")) for c in checks if c in flat_counts.columns
     ])))
+    orphan_rows = orphans.select(F.lit("advertisement_without_flat").alias("check"),
+                                 F.col("advertisement_without_flat").cast("long").alias("rows"))
+    order = F.array_position(F.array(*[F.lit(c) for c in checks]), F.col("check"))
+    return flat_rows.unionByName(orphan_rows).orderBy(order).select("check", "rows")
 
 
 def area_quantiles_by_place(flats: DataFrame, key: str = "city_id", column: str = "total_area") -> DataFrame:

@@ -6,10 +6,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.quantiles import exact_quantiles
+from quarry.session import single_row
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -129,26 +130,41 @@ def percentile_bounds(df: DataFrame, rules: Sequence[TrimRule]) -> DataFrame:
 def trim_percentile_bounds(df: DataFrame, rules: Sequence[TrimRule]) -> DataFrame:
     """Drop rows outside strict, discrete percentile bounds computed over the whole input.
 
-    Bounds come from one aggregate row that is attached to every row as a broadcast scalar, and all
-    rules are applied in one filter. Rows tied with a bound are dropped, as the comparisons are strict.
+    The bounds are one aggregate row; it is fetched to the driver and the rules become a single
+    filter on constants, which Spark can push into the file scan. Rows tied with a bound are
+    dropped, as the comparisons are strict.
     """
-    bounds = percentile_bounds(df, rules)
+    bounds = single_row(percentile_bounds(df, rules))
     cond = None
     for r in rules:
         c = F.col(r.column)
         inside = None
         if r.upper is not None:
-            inside = c < F.col(f"_hi_{r.column}")
+            inside = _strictly_below(c, bounds[f"_hi_{r.column}"])
         if r.lower is not None:
-            low = c > F.col(f"_lo_{r.column}")
+            low = _strictly_above(c, bounds[f"_lo_{r.column}"])
             inside = low if inside is None else inside & low
         term = (c.isNull() | inside) if r.keep_null else (c.isNotNull() & inside)
         cond = term if cond is None else cond & term
-    return df.crossJoin(F.broadcast(bounds)).where(cond).select(*df.columns)
+    return df.where(cond)
+
+
+def _strictly_below(c: Column, bound: float | None) -> Column:
+    # No bound (a column without values) keeps nothing, as a comparison with NULL would.
+    return c < F.lit(bound) if bound is not None else F.lit(False)
+
+
+def _strictly_above(c: Column, bound: float | None) -> Column:
+    return c > F.lit(bound) if bound is not None else F.lit(False)
 
 
 def trim_upper_quantile(df: DataFrame, column: str, p: float = 0.99) -> DataFrame:
-    """Keep rows whose ``column`` is NULL or at most its interpolated ``p`` quantile over the input."""
-    bound = exact_quantiles(df, column, [p], kind="cont", names=["_bound"]).select("_bound")
+    """Keep rows whose ``column`` is NULL or at most its interpolated ``p`` quantile over the input.
+
+    The bound is fetched to the driver as one number and applied as a constant filter.
+    """
+    bound = single_row(exact_quantiles(df, column, [p], kind="cont", names=["_bound"]))["_bound"]
     c = F.col(column)
-    return df.crossJoin(F.broadcast(bound)).where(c.isNull() | (c <= F.col("_bound"))).select(*df.columns)
+    if bound is None:
+        return df.where(c.isNull())
+    return df.where(c.isNull() | (c <= F.lit(bound)))

@@ -29,10 +29,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 DEFAULT_ACCURACY = 20_000
 SMALL_GROUP_ROWS = 100_000
 _NEG_INF = float("-inf")
 _POS_INF = float("inf")
+_ALL = "_all"
 
 
 def _decimal(p: float) -> Column:
@@ -67,7 +70,7 @@ def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> Da
     false when the bracket did not contain both ranks.
 
     ``targets`` has one row per group and target and is broadcast; callers group by bounded,
-    categorical keys.
+    categorical keys (at least one; an ungrouped caller adds a constant key).
     """
     keys = list(keys)
     renamed = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
@@ -76,7 +79,7 @@ def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> Da
     for k in keys:
         term = data[k].eqNullSafe(renamed[f"_t_{k}"])
         cond = term if cond is None else cond & term
-    joined = data.join(F.broadcast(renamed), cond, "inner") if keys else data.crossJoin(F.broadcast(renamed))
+    joined = data.join(F.broadcast(renamed), cond, "inner")
     carried = ["_q", "_k1", "_k2", "_frac"]
     classified = (
         joined.where(F.col("_x") <= F.col("_hi"))
@@ -100,12 +103,17 @@ def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _with_fallback(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`select_ranks`, recomputing any missed bracket over the whole range of its group."""
-    first = select_ranks(data, targets, keys)
+    """:func:`select_ranks`, recomputing any missed bracket over the whole range of its group.
+
+    The first pass is saved (one row per group and target), so it runs once; the whole-range
+    pass runs only when some bracket actually missed.
+    """
+    first = materialize(select_ranks(data, targets, keys))
     missed = first.where(~F.col("_valid")).select(*keys, "_q")
+    if not missed.limit(1).take(1):
+        return first.select(*keys, "_q", "_value")
     retry_targets = (
-        targets.join(missed, [*keys, "_q"] if not keys else
-                     [targets[k].eqNullSafe(missed[k]) for k in keys] + [targets["_q"] == missed["_q"]],
+        targets.join(missed, [targets[k].eqNullSafe(missed[k]) for k in keys] + [targets["_q"] == missed["_q"]],
                      "left_semi")
         .withColumn("_lo", F.lit(_NEG_INF)).withColumn("_hi", F.lit(_POS_INF))
     )
@@ -126,16 +134,18 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    data = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull()).withColumn("_w", F.lit(1).cast("long"))
+    keys = by or [_ALL]
+    data = (df.select(*by, x.alias("_x")) if by else df.select(F.lit(0).alias(_ALL), x.alias("_x"))) \
+        .where(F.col("_x").isNotNull()).withColumn("_w", F.lit(1).cast("long"))
 
     margin = 4.0 / accuracy
     sketch_probs: list[float] = []
     for p in probs:
         sketch_probs += [max(p - margin, 0.0), min(p + margin, 1.0)]
-    stats = data.groupBy(*by).agg(
+    stats = materialize(data.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.percentile_approx("_x", sketch_probs, accuracy).alias("_sk"),
-    )
+    ))
     small = F.col("_n") <= F.lit(small_group_rows)
     rows = []
     for i, (p, kd) in enumerate(zip(probs, _kinds(kind, len(probs)))):
@@ -144,14 +154,12 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         hi = F.when(small, F.lit(_POS_INF)).otherwise(F.element_at("_sk", 2 * i + 2))
         rows.append(F.struct(F.lit(i).alias("_q"), k1.alias("_k1"), k2.alias("_k2"),
                              frac.alias("_frac"), lo.alias("_lo"), hi.alias("_hi")))
-    targets = stats.select(*by, "_n", F.inline(F.array(*rows)))
-    picked = _with_fallback(data, targets, by)
-    wide = picked.groupBy(*by).agg(
+    targets = stats.select(*keys, "_n", F.inline(F.array(*rows)))
+    picked = _with_fallback(data, targets, keys)
+    wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(nm) for i, nm in enumerate(names)])
-    counts = stats.select(*by, F.col("_n").alias("n"))
-    if not by:
-        return counts.crossJoin(wide).select("n", *names)
-    cond = [counts[k].eqNullSafe(wide[k]) for k in by]
+    counts = stats.select(*keys, F.col("_n").alias("n"))
+    cond = [counts[k].eqNullSafe(wide[k]) for k in keys]
     return counts.join(wide, cond, "inner").select(*[counts[k] for k in by], "n", *names)
 
 
@@ -166,7 +174,7 @@ def weighted_quantiles(data: DataFrame, keys: Sequence[str], brackets: DataFrame
     """
     keys = list(keys)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    totals = data.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+    totals = materialize(data.groupBy(*keys).agg(F.sum("_w").alias("_n")))
     rows = []
     for i, (p, kd) in enumerate(zip(probs, _kinds(kind, len(probs)))):
         k1, k2, frac = _target_ranks(F.col("_n"), p, kd)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import bootstrap, experiments, funnels, quality, revenue
 from quarry.operators.quantiles import exact_quantiles
 from quarry.plans.common import load, store
+from quarry.session import single_row
 
 EXPERIMENT = "onboarding_redesign_q2"
 CONTROL, TREATMENT = "control", "test"
@@ -216,10 +217,11 @@ def scorecard_frame(log: DataFrame) -> DataFrame:
     p_arppu = _arppu_test(log).select(F.lit("arppu").alias("metric"), "p_value")
     p_conv = _proportion_tests(log).select(_conversion_metric().alias("metric"), "p_value")
     pvalues = p_arpu.unionByName(p_arppu).unionByName(p_conv)
-    split = experiments.sample_ratio_ztest(log).select((F.col("p_value") >= F.lit(ALPHA)).alias("split_ok"))
-    return lift.join(pvalues, "metric", "left").crossJoin(F.broadcast(split)).select(
+    split_ok = single_row(experiments.sample_ratio_ztest(log).select(
+        (F.col("p_value") >= F.lit(ALPHA)).alias("split_ok")))["split_ok"]
+    return lift.join(pvalues, "metric", "left").select(
         "metric", "control", "test", "abs_lift", "rel_lift_pct", "p_value",
-        (F.col("p_value") < F.lit(ALPHA)).alias("significant"), "split_ok")
+        (F.col("p_value") < F.lit(ALPHA)).alias("significant"), F.lit(split_ok).cast("boolean").alias("split_ok"))
 
 
 def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

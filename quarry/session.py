@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly into the shared work folder and return the checkpointed frame.
+
+    Meant for small intermediate tables (one row per group) that later steps read several times:
+    they are computed once, and a retry after a lost executor restarts from the saved copy.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def single_row(df: DataFrame):
+    """The only row of a one-row result, such as a global aggregate, fetched to the driver."""
+    rows = df.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected exactly one row, got {len(rows)}")
+    return rows[0]
