@@ -33,6 +33,8 @@ from quarry.session import materialize
 
 DEFAULT_ACCURACY = 20_000
 SMALL_GROUP_ROWS = 100_000
+REFINE_GROUP_ROWS = 50_000_000
+REFINE_GRID = 1000
 _NEG_INF = float("-inf")
 _POS_INF = float("inf")
 _ALL = "_all"
@@ -102,6 +104,45 @@ def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> Da
     return picked.select(*keys, "_q", value.alias("_value"), valid.alias("_valid"))
 
 
+def refine_brackets(data: DataFrame, targets: DataFrame, keys: Sequence[str], min_rows: int,
+                    accuracy: int = DEFAULT_ACCURACY, grid: int = REFINE_GRID) -> DataFrame:
+    """Narrow the brackets of groups above ``min_rows`` rows with a sketch of the rows inside them.
+
+    One pass over those groups counts the rows below each bracket and sketches the rows inside it
+    on a grid of ``grid + 1`` probabilities. The target ranks, taken relative to the bracket, then
+    fall between two grid points one step apart, which shrinks the bracket about ``grid / 2``-fold.
+    The counts and sketches combine map-side, so a hot group is spread over all tasks. A refined
+    bracket that misses is caught by the validity check of :func:`select_ranks` like any other.
+    Returns ``targets`` with ``_lo``/``_hi`` replaced where refined.
+    """
+    keys = list(keys)
+    big = targets.where(F.col("_n") > F.lit(min_rows)).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys], "_q", "_lo", "_hi")
+    cond = None
+    for k in keys:
+        term = data[k].eqNullSafe(big[f"_t_{k}"])
+        cond = term if cond is None else cond & term
+    joined = data.join(F.broadcast(big), cond, "inner")
+    inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
+    sketches = joined.groupBy(*[F.col(f"_t_{k}").alias(f"_s_{k}") for k in keys], F.col("_q").alias("_s_q")).agg(
+        F.sum(F.when(F.col("_x") < F.col("_lo"), F.col("_w")).otherwise(F.lit(0))).alias("_rb"),
+        F.sum(F.when(inside, F.col("_w")).otherwise(F.lit(0))).alias("_ri"),
+        F.percentile_approx(F.when(inside, F.col("_x")), [i / grid for i in range(grid + 1)], accuracy).alias("_g"),
+    )
+    cond = [targets[k].eqNullSafe(sketches[f"_s_{k}"]) for k in keys] + [targets["_q"] == sketches["_s_q"]]
+    both = targets.join(sketches, cond, "left").select(
+        *keys, "_q", "_n", "_k1", "_k2", "_frac", "_lo", "_hi", "_rb", "_ri", "_g")
+    margin = F.lit(2.0 / accuracy)
+    r1 = (F.col("_k1") - F.col("_rb")).cast("double") / F.col("_ri").cast("double")
+    r2 = (F.col("_k2") - F.col("_rb")).cast("double") / F.col("_ri").cast("double")
+    lo_idx = F.floor((r1 - margin) * F.lit(grid)).cast("int") - F.lit(1)
+    hi_idx = F.ceil((r2 + margin) * F.lit(grid)).cast("int") + F.lit(1)
+    usable = F.col("_g").isNotNull() & (F.col("_ri") > 0) & (F.col("_k1") > F.col("_rb"))
+    new_lo = F.when(usable & (lo_idx >= 0), F.element_at("_g", lo_idx + 1)).otherwise(F.col("_lo"))
+    new_hi = F.when(usable & (hi_idx <= grid), F.element_at("_g", hi_idx + 1)).otherwise(F.col("_hi"))
+    return both.select(*keys, "_n", "_q", "_k1", "_k2", "_frac", new_lo.alias("_lo"), new_hi.alias("_hi"))
+
+
 def _with_fallback(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`select_ranks`, recomputing any missed bracket over the whole range of its group.
 
@@ -123,9 +164,14 @@ def _with_fallback(data: DataFrame, targets: DataFrame, keys: Sequence[str]) ->
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str] = (),
                     kind: str | Sequence[str] = "cont", names: Sequence[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, small_group_rows: int = SMALL_GROUP_ROWS,
+                    refine_rows: int | None = REFINE_GROUP_ROWS) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by``, one output column per probability.
 
+    Groups above ``refine_rows`` rows get their brackets narrowed by :func:`refine_brackets`
+    before the exact pass, so the values ordered per group and target stay few (``None`` turns
+    this off).
+
     NULL values are ignored; groups whose values are all NULL do not appear. NULL group keys form
     a group of their own. ``kind`` is ``"cont"`` (interpolated) or ``"disc"`` (observed value), or
     a list with one kind per probability.
@@ -155,6 +201,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
         rows.append(F.struct(F.lit(i).alias("_q"), k1.alias("_k1"), k2.alias("_k2"),
                              frac.alias("_frac"), lo.alias("_lo"), hi.alias("_hi")))
     targets = stats.select(*keys, "_n", F.inline(F.array(*rows)))
+    if refine_rows is not None and stats.where(F.col("_n") > F.lit(refine_rows)).limit(1).take(1):
+        targets = materialize(refine_brackets(data, targets, keys, refine_rows, accuracy))
     picked = _with_fallback(data, targets, keys)
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(nm) for i, nm in enumerate(names)])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import expressions as X
 from quarry.functions import stats as S
 from quarry.operators import distributions, experiments, funnels, market, quality, revenue
-from quarry.operators.quantiles import exact_quantiles, weighted_quantiles
+from quarry.operators.quantiles import exact_quantiles, refine_brackets, weighted_quantiles
 
 D = dt.date
 
@@ -52,6 +53,32 @@ def test_sketch_path_and_fallback_are_exact(spark):
                 assert r[f"q{i}"] == pytest.approx(expected[r.g][f"q{i}"], rel=1e-12)
 
 
+def test_refined_brackets_are_exact(spark):
+    # Groups of thousands of rows with few ties, sketched coarsely so that refinement has work to do.
+    df = spark.range(0, 60_000).select((F.col("id") % 4).alias("g"),
+                                        (F.pmod(F.xxhash64("id"), F.lit(100_003)) / 3.0).alias("x"))
+    probs = [0.01, 0.25, 0.5, 0.99]
+    rows = df.toPandas()
+    for kind in ("disc", "cont"):
+        got = exact_quantiles(df, "x", probs, by=["g"], kind=kind, accuracy=50, small_group_rows=100,
+                              refine_rows=1000).toPandas().set_index("g")
+        for g, grp in rows.groupby("g"):
+            xs = np.sort(grp["x"].to_numpy())
+            for i, p in enumerate(probs):
+                want = xs[max(int(np.ceil(p * len(xs))), 1) - 1] if kind == "disc" else np.percentile(xs, p * 100)
+                assert got.loc[g, f"q{i}"] == pytest.approx(want, abs=1e-9)
+
+
+def test_refinement_narrows_a_bracket_around_its_rank(spark):
+    data = spark.range(0, 200_000).select(F.lit(0).alias("g"), F.col("id").cast("double").alias("_x"),
+                                          F.lit(1).cast("long").alias("_w"))
+    targets = spark.createDataFrame([(0, 200_000, 0, 100_000, 100_000, 0.0, 90_000.0, 110_000.0)],
+                                    "g int, _n long, _q int, _k1 long, _k2 long, _frac double, _lo double, _hi double")
+    r = one(refine_brackets(data, targets, ["g"], min_rows=1000, accuracy=10_000))
+    assert r._lo <= 99_999.0 <= r._hi
+    assert r._hi - r._lo < 200
+
+
 def test_null_group_is_its_own_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), (1, 10.0)], "g long, x double")
     got = {r.g: r.q0 for r in exact_quantiles(df, "x", [0.5], by=["g"]).collect()}
