@@ -70,15 +70,19 @@ def resample_weights(totals: DataFrame, arm: str = "arm", user: str = "user_id",
 
     Draw ``j`` of replicate ``r`` picks user number ``floor(u * n)`` of the arm, with ``u`` hashed
     from ``(seed, r, arm, j)``. Each user row emits the draws of its own number ``j``, so the
-    ``n * replicates`` draws are generated and counted in parallel.
+    ``n * replicates`` draws are generated and counted in parallel, and shuffled once.
     Output: ``replicate, arm, user, _x`` (the user's total) and ``_w`` (the draw count).
     """
     indexed = index_within(totals.select(arm, user, F.col("total").cast("double").alias("_x")), arm, user)
     draws = indexed.select(arm, "_n", "_idx", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     u = unit_uniform(F.lit(seed), F.col("replicate"), F.col(arm).cast("string"), F.col("_idx"))
     picks = draws.select("replicate", arm, F.floor(u * F.col("_n")).cast("long").alias("_idx"))
-    counts = picks.groupBy("replicate", arm, "_idx").agg(F.count(F.lit(1)).alias("_w"))
-    return counts.join(indexed.select(arm, "_idx", user, "_x"), [arm, "_idx"], "inner") \
+    # One shuffle of the draws by the drawn user serves both the count and the join back to the users.
+    # Size estimates do not see the explode's growth, so the join is pinned to a shuffled hash join
+    # that builds on the users (n rows) and never broadcasts the draw counts (n * replicates rows).
+    counts = picks.repartition(arm, "_idx").groupBy(arm, "_idx", "replicate").agg(F.count(F.lit(1)).alias("_w"))
+    users = indexed.select(arm, "_idx", user, "_x").hint("shuffle_hash")
+    return counts.join(users, [arm, "_idx"], "inner") \
         .select("replicate", arm, user, "_x", "_w")
 
 

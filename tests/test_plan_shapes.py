@@ -31,3 +31,18 @@ def test_experiment_filter_and_projection_reach_the_scan(spark, sf001):
 def test_lookups_are_broadcast(spark, sf001):
     plan = _plan(job("exposure_segments")(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_bootstrap_draws_are_shuffled_once_and_never_broadcast(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import bootstrap
+    from quarry.plans import experiment
+    from quarry.sources.tables import read_table
+
+    log = read_table(spark, sf001, "experiment_events").where(F.col("ab_test") == experiment.EXPERIMENT)
+    weights = bootstrap.resample_weights(experiment._positive_payer_totals(log), replicates=10)
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan
+    assert "BroadcastExchange" not in plan
