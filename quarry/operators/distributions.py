@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.quantiles import exact_quantiles
+from quarry.session import broadcast_if_small
 
 
 _ALL = "_all"
@@ -23,13 +24,13 @@ def _keyed(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
 
 
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join per-group statistics (one row per group, bounded groups) back to the rows."""
+    """Join per-group statistics (one row per group) back to the rows; broadcast when few groups."""
     renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in by], *[c for c in stats.columns if c not in by])
     cond = None
     for k in by:
         term = df[k].eqNullSafe(renamed[f"_s_{k}"])
         cond = term if cond is None else cond & term
-    return df.join(F.broadcast(renamed), cond, "inner").drop(*[f"_s_{k}" for k in by])
+    return df.join(broadcast_if_small(renamed), cond, "inner").drop(*[f"_s_{k}" for k in by])
 
 
 def describe(df: DataFrame, column: str, by: Sequence[str] = (), percentiles: Sequence[float] = (0.25, 0.5, 0.75),

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import BROADCAST_MAX_ROWS, materialize
 
 DEFAULT_ACCURACY = 20_000
 SMALL_GROUP_ROWS = 100_000
@@ -63,7 +63,7 @@ def _target_ranks(n: Column, p: float, kind: str) -> tuple[Column, Column, Colum
     return k1, k2, frac
 
 
-def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str], broadcast: bool = True) -> DataFrame:
     """Exact values at target ranks, using per-target brackets.
 
     ``data`` has ``keys``, ``_x`` (double, non-null) and ``_w`` (positive long weight).
@@ -71,8 +71,8 @@ def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> Da
     ``_frac`` and a bracket ``_lo``/``_hi``. Returns ``keys, _q, _value, _valid``; ``_valid`` is
     false when the bracket did not contain both ranks.
 
-    ``targets`` has one row per group and target and is broadcast; callers group by bounded,
-    categorical keys (at least one; an ungrouped caller adds a constant key).
+    ``targets`` has one row per group and target, and is broadcast when ``broadcast`` is set (the
+    caller has checked its size). Keys: at least one; an ungrouped caller adds a constant key.
     """
     keys = list(keys)
     renamed = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
@@ -81,7 +81,7 @@ def select_ranks(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> Da
     for k in keys:
         term = data[k].eqNullSafe(renamed[f"_t_{k}"])
         cond = term if cond is None else cond & term
-    joined = data.join(F.broadcast(renamed), cond, "inner")
+    joined = data.join(F.broadcast(renamed) if broadcast else renamed, cond, "inner")
     carried = ["_q", "_k1", "_k2", "_frac"]
     classified = (
         joined.where(F.col("_x") <= F.col("_hi"))
@@ -143,13 +143,13 @@ def refine_brackets(data: DataFrame, targets: DataFrame, keys: Sequence[str], mi
     return both.select(*keys, "_n", "_q", "_k1", "_k2", "_frac", new_lo.alias("_lo"), new_hi.alias("_hi"))
 
 
-def _with_fallback(data: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_fallback(data: DataFrame, targets: DataFrame, keys: Sequence[str], broadcast: bool = True) -> DataFrame:
     """:func:`select_ranks`, recomputing any missed bracket over the whole range of its group.
 
     The first pass is saved (one row per group and target), so it runs once; the whole-range
     pass runs only when some bracket actually missed.
     """
-    first = materialize(select_ranks(data, targets, keys))
+    first = materialize(select_ranks(data, targets, keys, broadcast))
     missed = first.where(~F.col("_valid")).select(*keys, "_q")
     if not missed.limit(1).take(1):
         return first.select(*keys, "_q", "_value")
@@ -158,7 +158,7 @@ def _with_fallback(data: DataFrame, targets: DataFrame, keys: Sequence[str]) ->
                      "left_semi")
         .withColumn("_lo", F.lit(_NEG_INF)).withColumn("_hi", F.lit(_POS_INF))
     )
-    retry = select_ranks(data, retry_targets, keys)
+    retry = select_ranks(data, retry_targets, keys, broadcast)
     return first.where(F.col("_valid")).unionByName(retry).select(*keys, "_q", "_value")
 
 
@@ -203,7 +203,8 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     targets = stats.select(*keys, "_n", F.inline(F.array(*rows)))
     if refine_rows is not None and stats.where(F.col("_n") > F.lit(refine_rows)).limit(1).take(1):
         targets = materialize(refine_brackets(data, targets, keys, refine_rows, accuracy))
-    picked = _with_fallback(data, targets, keys)
+    few_groups = stats.limit(BROADCAST_MAX_ROWS + 1).count() * len(probs) <= BROADCAST_MAX_ROWS
+    picked = _with_fallback(data, targets, keys, broadcast=few_groups)
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(nm) for i, nm in enumerate(names)])
     counts = stats.select(*keys, F.col("_n").alias("n"))
@@ -232,7 +233,8 @@ def weighted_quantiles(data: DataFrame, keys: Sequence[str], brackets: DataFrame
                          [*bracket_keys, "_q"], "left")
     targets = targets.withColumn("_lo", F.coalesce("_lo", F.lit(_NEG_INF))) \
                      .withColumn("_hi", F.coalesce("_hi", F.lit(_POS_INF)))
-    picked = _with_fallback(data, targets, keys)
+    few_groups = totals.limit(BROADCAST_MAX_ROWS + 1).count() * len(probs) <= BROADCAST_MAX_ROWS
+    picked = _with_fallback(data, targets, keys, broadcast=few_groups)
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(nm) for i, nm in enumerate(names)])
     return totals.withColumnRenamed("_n", "n").join(wide, keys, "inner")

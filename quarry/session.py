@@ -81,3 +81,18 @@ def single_row(df: DataFrame):
     if len(rows) != 1:
         raise ValueError(f"expected exactly one row, got {len(rows)}")
     return rows[0]
+
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else ``df`` as it is.
+
+    The table is checkpointed first, so the count is exact and the table is not computed twice.
+    Above the bound the join is a shuffle join, where adaptive execution splits skewed keys.
+    """
+    from pyspark.sql import functions as F
+
+    saved = materialize(df)
+    return F.broadcast(saved) if saved.limit(max_rows + 1).count() <= max_rows else saved

@@ -300,3 +300,35 @@ def test_metric_lift_by_label(spark):
     got = {r.metric: r for r in experiments.metric_lift(vals).collect()}
     assert got["m"].abs_lift == 2.0 and got["m"].rel_lift_pct == pytest.approx(20.0)
     assert got["z"].rel_lift_pct is None
+
+
+def test_quantiles_stay_exact_without_broadcast(spark, monkeypatch):
+    import quarry.operators.quantiles as Q
+
+    monkeypatch.setattr(Q, "BROADCAST_MAX_ROWS", 1)
+    df = spark.range(0, 5_000).select((F.col("id") % 7).alias("g"), (F.col("id") * 13 % 1009).cast("double").alias("x"))
+    probs = [0.1, 0.5, 0.9]
+    expected = {r.g: r for r in df.groupBy("g").agg(
+        *[F.percentile("x", p).alias(f"q{i}") for i, p in enumerate(probs)]).collect()}
+    for r in exact_quantiles(df, "x", probs, by=["g"]).collect():
+        for i in range(len(probs)):
+            assert r[f"q{i}"] == pytest.approx(expected[r.g][f"q{i}"], rel=1e-12)
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from quarry.session import broadcast_if_small
+
+    # Spark's own size-based broadcast is turned off so that only the explicit mark is seen.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stats = spark.range(0, 50).select((F.col("id") % 10).alias("k"), F.col("id").alias("v"))
+    rows = spark.range(0, 1000).select((F.col("id") % 10).alias("k"))
+    small = rows.join(broadcast_if_small(stats, max_rows=100), "k")
+    large = rows.join(broadcast_if_small(stats, max_rows=10), "k")
+    try:
+        small_plan = small._jdf.queryExecution().executedPlan().toString()
+        large_plan = large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" in small_plan
+    assert "BroadcastExchange" not in large_plan
+    assert small.count() == large.count() == 5000
