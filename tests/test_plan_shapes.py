@@ -46,3 +46,10 @@ def test_bootstrap_draws_are_shuffled_once_and_never_broadcast(spark, sf001):
     assert plan.count("REPARTITION_BY_COL") == 1
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan
     assert "BroadcastExchange" not in plan
+
+
+def test_trim_bounds_reach_the_scan(spark, sf001):
+    plan = _plan(job("listing_outlier_trim")(spark, sf001))
+    assert "PushedFilters: [IsNotNull(total_area), LessThan(total_area," in plan
+    assert "Or(IsNull(rooms),LessThan(rooms," in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
