@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, language_id, mixing, perplexity, pii, token_counts, toxicity
+from quarry.llm import (
+    byte_bpe, grid_join, language_id, minhash, mixing, passages, perplexity, pii, token_counts, toxicity,
+)
 from quarry.sources.tables import read_table
 
 MAX_TOKENS = 2048
@@ -100,3 +102,19 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = F.sum(F.when(F.col("slot").isNotNull(), F.col("to_word") - F.col("from_word")).otherwise(0))
     return (mixing.mix(docs).groupBy("doc_id", "start", "size", "source_size", "target")
             .agg(taken.alias("taken")).drop("start"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85% or more, one of each kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return minhash.near_duplicates(docs, words=3, percent=85)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, one of each kept."""
+    return grid_join.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, nearly or exactly, with an earlier one."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
