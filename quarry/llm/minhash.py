@@ -210,3 +210,15 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     a, b = (labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component")) for name in "ab")
     return (pairs.join(a, "a", "left").join(b, "b", "left")
             .filter(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that share an id, one stays. Rows with a null id and texts without words all stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, words, percent)
+    kept = groups.filter(F.col("kept") & F.col(id_col).isNotNull()).select(id_col).distinct()
+    known = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    return known.unionByName(docs.filter(F.col(id_col).isNull()))

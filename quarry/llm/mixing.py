@@ -85,7 +85,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1,
     each stretch that none takes.
 
     Columns: ``key_cols``, ``size`` (the document's words), ``source_size``, ``target`` (both of its
-    source), ``start`` (tells rows of equal keys apart), ``slot``, ``from_word`` and ``to_word`` (the
+    source), ``start`` (tells rows of equal keys apart), ``pass`` (0 at first use, 1 at second), ``slot``, ``from_word`` and ``to_word`` (the
     end outside). Sources are taken in the order of their names with null last, and get ``weights`` in
     turn. A document is used up to twice. Null and empty texts have no words and get one row without
     a slot. Reruns over the same rows give the same mix.
@@ -96,7 +96,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1,
     sources = sized.groupBy("_source").agg(F.sum("size").alias("words")).orderBy(F.asc_nulls_last("_source")).collect()
     if not sources:
         return sized.select(*key_cols, "size", *[F.lit(None).cast(kind).alias(name) for name, kind in (
-            ("source_size", "long"), ("target", "double"), ("start", "long"), ("slot", "long"),
+            ("source_size", "long"), ("target", "double"), ("start", "long"), ("pass", "int"), ("slot", "long"),
             ("from_word", "long"), ("to_word", "long"))])
     wanted = targets([row["words"] for row in sources], [weights[i % len(weights)] for i in range(len(sources))], share)
     catalogue = spark.createDataFrame(
@@ -114,7 +114,27 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1,
         .withColumn("block", F.explode(F.sequence(F.floor(at / block_words), F.floor(last / block_words))))
         .withColumn("from_word", F.greatest(F.lit(0), F.col("block") * block_words - F.col("at")))
         .withColumn("to_word", F.least(F.col("size"), (F.col("block") + 1) * block_words - F.col("at")))
-        .drop("pass", "at")
+        .drop("at")
     )
     return (pieces.join(slots(spark, wanted, block_words), ["source_no", "block"], "left")
-            .select(*key_cols, "size", "source_size", "target", "start", "slot", "from_word", "to_word"))
+            .select(*key_cols, "size", "source_size", "target", "start", "pass", "slot", "from_word", "to_word"))
+
+
+def mixed_documents(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), id_col: str = "doc_id",
+                    source_col: str = "source", text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents of the mix with the columns of ``docs``, in the order of their first slots.
+
+    A document taken twice has two rows, one taken not at all has none. Where a source's last block
+    ends inside a document, its text is cut there, with its words joined by blanks. Ids must be unique;
+    of rows that share one, a null id included, one is used.
+    """
+    docs = docs.dropDuplicates([id_col])
+    pieces = mix(docs, share, weights, (id_col,), source_col, text_col, block_words).filter(F.col("slot").isNotNull())
+    copies = (pieces.groupBy(F.col(id_col).alias("_id"), "pass")
+              .agg(F.min("slot").alias("_slot"), F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"),
+                   F.first("size").alias("_size")).filter("_taken > 0"))
+    words = F.regexp_extract_all(F.col(text_col), F.lit(r"([^\x20\x09-\x0D]+)"))
+    cut = F.array_join(F.slice(words, 1, F.col("_taken").cast("int")), " ")
+    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
+            .withColumn(text_col, F.when(F.col("_taken") < F.col("_size"), cut).otherwise(F.col(text_col)))
+            .repartitionByRange("_slot").sortWithinPartitions("_slot").select(*docs.columns))

@@ -30,7 +30,11 @@ CHAINS = "array<struct<anchors:array<int>,start:int,end:int,other_start:int,othe
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's seeds: each run of words whose hash is the least of a window."""
+    """Places and hashes of a text's seeds: each run of words whose hash is the least of a window.
+
+    The hash tells how often the text had the seed before, so that a line repeated many times matches
+    the same lines of another text one by one.
+    """
     n = len(hashes) - SEED_WORDS + 1
     if n < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -40,7 +44,12 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     window = min(SEED_WINDOW, n)
     least = np.lib.stride_tricks.sliding_window_view(rolled, window).argmin(axis=1)
     places = np.unique(least + np.arange(len(least)))
-    return places, rolled[places]
+    found = rolled[places]
+    order = np.argsort(found, kind="stable")
+    first = np.searchsorted(found[order], found[order])
+    earlier = np.empty(len(found), np.uint64)
+    earlier[order] = np.arange(len(found)) - first
+    return places, mixed(found + earlier)
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
