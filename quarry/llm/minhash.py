@@ -169,19 +169,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.unionByName(more)
     labels = components(links)
 
-    # within a band, documents that its pivots did not bring together are compared with each other
-    labelled = stored(banded.join(pivots.select("band"), "band").join(labels, "id", "left")
-                      .select("band", "id", F.coalesce("component", "id").alias("component")), "labelled")
-    split = stored(labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high").select("band"), "split")
-    members = stored(labelled.join(split, "band"), "members")
-    other = members.select("band", F.col("id").alias("b"), F.col("component").alias("b_component"))
-    rest = (members.withColumnRenamed("id", "a").join(other, "band")
-            .filter("a < b AND component != b_component").select("a", "b").distinct())
-    rest = stored(_likely(stored(rest.join(likely, ["a", "b"], "left_anti"), "pairs"), sets, least), "likely")
-    if not rest.isEmpty():
-        wanted = rest.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        links = links.unionByName(_confirmed(rest, stored(_with_shingles(texts, wanted, words), "shingles"), percent))
+    # bands that still hold several components: first every document is compared with the one that has the
+    # fewest shingles of its own, such as the original of many edited copies, then with all it may still match
+    members = _members(banded.join(pivots.select("band"), "band"), labels)
+    if not members.isEmpty():
+        rare = stored(_own_shingles(stored(_with_shingles(
+            texts, members.select("id").distinct(), words), "shingles")), "own-shingles")
+        centres = members.join(rare, "id").groupBy("band").agg(F.min_by("id", F.struct(F.col("own") / F.col("n"), "id")).alias("b"))
+        near = members.join(stored(centres, "pivots"), "band").select(
+            F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+        links = links.unionByName(_linked(near.filter("a < b"), likely, sets, texts, words, percent))
+        labels = components(links)
+        members = stored(_members(members.select("band", "id"), labels).join(rare, "id"), "members")
+        # what a document has alone is in no intersection and in every union
+        members = members.filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+        a, b = (members.select("band", *[F.col(name).alias(f"{side}_{name}") for name in ("id", "component", "n", "own")])
+                for side in "ab")
+        shared = F.least(F.col("a_n") - F.col("a_own"), F.col("b_n") - F.col("b_own"))
+        union = F.greatest(F.col("a_n") + F.col("b_own"), F.col("b_n") + F.col("a_own"))
+        rest = a.join(b, (a["band"] == b["band"]) & (F.col("a_id") < F.col("b_id"))
+                      & (F.col("a_component") != F.col("b_component")) & (100 * shared >= percent * union))
+        links = links.unionByName(_linked(rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")),
+                                          likely, sets, texts, words, percent))
         labels = components(links)
 
     classes = stored(sets.select("set_key", "id").join(labels, "id", "left")
@@ -193,6 +202,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
 
 
+def _members(banded: DataFrame, labels: DataFrame) -> DataFrame:
+    """(band, id, component) of the bands that hold more than one component."""
+    labelled = stored(banded.join(labels, "id", "left")
+                      .select("band", "id", F.coalesce("component", "id").alias("component")), "labelled")
+    split = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("band"))
+    return stored(labelled.join(stored(split, "split"), "band"), "members")
+
+
+def _own_shingles(shingles: DataFrame) -> DataFrame:
+    """(id, n, own): the size of each set and how many of its shingles no other set has."""
+
+    @F.pandas_udf("array<long>")
+    def unpacked(sets: pd.Series) -> pd.Series:
+        return sets.map(lambda own: np.frombuffer(own, np.int64))
+
+    own = (shingles.select("id", F.explode(unpacked("shingles")).alias("shingle")).groupBy("shingle")
+           .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).filter("n = 1")
+           .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+    return (shingles.select("id", (F.octet_length("shingles") / 8).cast("long").alias("n")).join(own, "id", "left")
+            .select("id", "n", F.coalesce("own", F.lit(0)).alias("own")))
+
+
+def _linked(pairs: DataFrame, known: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): the pairs, but for the ``known`` ones, that an estimate and then the full sets confirm."""
+    new = stored(pairs.distinct().join(known, ["a", "b"], "left_anti"), "pairs")
+    new = stored(_likely(new, sets, percent / 100 - ESTIMATE_MARGIN), "likely")
+    wanted = new.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return stored(_confirmed(new, stored(_with_shingles(texts, wanted, words), "shingles"), percent), "confirmed")
+
+
 def _with_shingles(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(id, shingles): the full sets of the wanted documents, one for each id."""
 
