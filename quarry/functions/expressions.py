@@ -22,8 +22,9 @@ def ratio(numerator, denominator, scale: float = 1.0) -> Column:
     """``scale * numerator / denominator`` as a double; NULL instead of an error when the denominator is 0."""
     num = _col(numerator).cast("double")
     den = _col(denominator).cast("double")
-    value = F.try_divide(num, F.when(den != 0, den))
-    return value * F.lit(float(scale)) if scale != 1.0 else value
+    # scaled first: 100 * 23 / 160 is 14.375, but 100 * (23 / 160) falls short of it and rounds down
+    scaled = num * F.lit(float(scale)) if scale != 1.0 else num
+    return F.try_divide(scaled, F.when(den != 0, den))
 
 
 def integer_percent(part, total) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import ratio, round_half_even
@@ -170,6 +171,61 @@ def step_conversion(log: DataFrame, pairs: Sequence[tuple[str, str]] = CONVERSIO
                       ratio("converted", "base_users").alias("rate"))
 
 
+def cumulative_conversion(log: DataFrame, pairs: Sequence[tuple[str, str]] = CONVERSION_PAIRS, arm: str = "group",
+                          event: str = "event_name", user: str = "user_id", time: str = "event_ts") -> DataFrame:
+    """:func:`step_conversion` on the data to date, for every observed date and each arm seen by then.
+
+    A user joins the base on the first date of a base row in the arm, and the converted on the first
+    date by which the arm has a goal row and any arm a base row. New users are counted per date and
+    added up, so the log is read once and not once per date.
+    """
+    day = F.to_date(time)
+    events = sorted({e for pair in pairs for e in pair})
+    firsts = [F.min(F.when(F.col(event) == F.lit(e), day)) for e in events]
+    per_arm = log.groupBy(arm, user).agg(*[first.alias(f"_e{i}") for i, first in enumerate(firsts)])
+    anywhere = log.where(F.col(event).isin(events)).groupBy(user).agg(
+        *[first.alias(f"_a{i}") for i, first in enumerate(firsts)])
+    joined = per_arm.join(anywhere, user, "left")
+    changes = joined.select(arm, F.inline(F.array(*[
+        F.struct(F.lit(b).alias("base_event"), F.lit(g).alias("goal_event"), when.alias("event_date"),
+                 F.lit(base).alias("_base"), F.lit(1 - base).alias("_conv"))
+        for b, g in pairs for base, when in (
+            (1, F.col(f"_e{events.index(b)}")),
+            (0, F.when(F.col(f"_e{events.index(g)}").isNotNull() & F.col(f"_a{events.index(b)}").isNotNull(),
+                       F.greatest(f"_e{events.index(g)}", f"_a{events.index(b)}"))))])))
+    keys = ["base_event", "goal_event", arm, "event_date"]
+    daily = changes.where(F.col("event_date").isNotNull()).groupBy(*keys).agg(
+        F.sum("_base").alias("_base"), F.sum("_conv").alias("_conv"))
+    # every observed date with every arm seen by then; both sides are small aggregates
+    dates = log.select(day.alias("event_date")).distinct()
+    starts = log.groupBy(arm).agg(F.min(day).alias("_start"))
+    spine = dates.join(starts, F.col("event_date") >= F.col("_start")).select("event_date", arm, F.inline(F.array(*[
+        F.struct(F.lit(b).alias("base_event"), F.lit(g).alias("goal_event")) for b, g in pairs])))
+    to_date = Window.partitionBy(*keys[:3]).orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
+    totals = spine.join(daily, keys, "left").select(
+        *keys, F.coalesce(F.sum("_base").over(to_date), F.lit(0)).alias("base_users"),
+        F.coalesce(F.sum("_conv").over(to_date), F.lit(0)).alias("converted"))
+    return totals.select("event_date", "base_event", "goal_event", F.col(arm).alias("arm"), "base_users", "converted",
+                         ratio("converted", "base_users").alias("rate"))
+
+
+def daily_arm_activity(log: DataFrame, arm: str = "group", user: str = "user_id", amount: str = "amount",
+                       enrolled: str = "first_dt", event: str = "event_name") -> DataFrame:
+    """New users, payers and deposit revenue per enrolment date and arm, 0 where an arm enrolled nobody.
+
+    A payer has a first deposit anywhere in the log, whatever its arm or date.
+    """
+    payers = log.where(F.col(event) == F.lit("first_deposit")).select(user).distinct().withColumn("_payer", F.lit(1))
+    per_user = log.groupBy(enrolled, arm, user).agg(F.sum(amount).alias("_paid"))
+    activity = per_user.join(payers, user, "left").groupBy(enrolled, arm).agg(
+        F.count(user).alias("new_users"), F.count("_payer").alias("payers"), F.sum("_paid").alias("revenue"))
+    every = log.select(enrolled).distinct().join(log.select(arm).distinct(), F.lit(True))
+    other = activity.select(F.col(enrolled).alias("_d"), F.col(arm).alias("_a"), "new_users", "payers", "revenue")
+    return every.join(other, F.col(enrolled).eqNullSafe(F.col("_d")) & F.col(arm).eqNullSafe(F.col("_a")), "left").select(
+        F.col(enrolled).alias("first_dt"), F.col(arm).alias("arm"), F.coalesce("new_users", F.lit(0)).alias("new_users"),
+        F.coalesce("payers", F.lit(0)).alias("payers"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
 def proportion_adequacy(conversions: DataFrame, minimum: int = 10) -> DataFrame:
     """Whether each arm's conversion has more than ``minimum`` successes and failures (advisory)."""
     failures = F.col("base_users") - F.col("converted")

@@ -71,6 +71,21 @@ def enrich_listings(trimmed_flats: DataFrame, advertisement: DataFrame, city: Da
     )
 
 
+def price_per_m2_by_rooms(listings: DataFrame) -> DataFrame:
+    """Listings, mean and exact median price per square metre per region and number of rooms.
+
+    The mean is that of the listings' own prices, rounded to 2 places. Listings with an unknown number
+    of rooms form a row of their own in each region.
+    """
+    base = listings.groupBy("region", "rooms").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("price_per_m2").alias("_mean"))
+    medians = exact_quantiles(listings, "price_per_m2", [0.5], by=["region", "rooms"], names=["median_price_per_m2"])
+    other = medians.select(F.col("region").alias("_region"), F.col("rooms").alias("_rooms"), "median_price_per_m2")
+    same = F.col("region").eqNullSafe(F.col("_region")) & F.col("rooms").eqNullSafe(F.col("_rooms"))
+    return base.join(other, same, "left").select(
+        "region", "rooms", "listings", round_half_up("_mean", 2).alias("avg_price_per_m2"), "median_price_per_m2")
+
+
 _MEDIAN_COLUMNS = (("rooms", "median_rooms"), ("balcony", "median_balcony"), ("floors_total", "median_floors_total"),
                    ("parks_around3000", "median_parks_3km"), ("ponds_around3000", "median_ponds_3km"))
 

@@ -105,6 +105,12 @@ def cumulative_arpu(log: DataFrame, arm: str = "group", user: str = "user_id", a
                     ratio("revenue", "users").alias("arpu"))
 
 
+def _spread(squares: str, n, mean):
+    """Sum of squared deviations from the mean; 0 where only rounding errors of the sums are left."""
+    left = F.col(squares) - n * mean * mean
+    return F.when(left > F.col(squares) * 1e-12, left).otherwise(F.lit(0.0))
+
+
 def cumulative_ttest(log: DataFrame, arm: str = "group", user: str = "user_id", amount: str = "amount",
                      time: str = "event_ts", control: str = "control", treatment: str = "test") -> DataFrame:
     """Pooled t-test of control against test per-user totals to date, lower tail, for every date.
@@ -120,8 +126,8 @@ def cumulative_ttest(log: DataFrame, arm: str = "group", user: str = "user_id",
     na = F.coalesce(F.col("users_a"), F.lit(0)).cast("double")
     nb = F.coalesce(F.col("users_b"), F.lit(0)).cast("double")
     ma, mb = F.col("revenue_a") / na, F.col("revenue_b") / nb
-    va = (F.col("_sq_a") - na * ma * ma) / (na - 1)
-    vb = (F.col("_sq_b") - nb * mb * mb) / (nb - 1)
+    va = _spread("_sq_a", na, ma) / (na - 1)
+    vb = _spread("_sq_b", nb, mb) / (nb - 1)
     dof = na + nb - F.lit(2.0)
     va0 = F.when(na > 1, F.greatest(va, F.lit(0.0))).otherwise(F.lit(0.0))
     vb0 = F.when(nb > 1, F.greatest(vb, F.lit(0.0))).otherwise(F.lit(0.0))

@@ -182,6 +182,27 @@ def cumulative_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.cumulative_ttest(_experiment(spark, data_dir))
 
 
+def cumulative_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both step conversions per arm on data to date, for every observed event date."""
+    return funnels.cumulative_conversion(_experiment(spark, data_dir))
+
+
+def cumulative_proportion_pvalue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The z-test of both step conversions recomputed on data to date, for every observed event date."""
+    def of(arm: str, column: str, name: str):
+        return F.coalesce(F.max(F.when(F.col("arm") == F.lit(arm), F.col(column))), F.lit(0)).alias(name)
+
+    counts = cumulative_conversion(spark, data_dir).groupBy("event_date", "base_event", "goal_event").agg(
+        of(CONTROL, "base_users", "n_control"), of(TREATMENT, "base_users", "n_test"),
+        of(CONTROL, "converted", "k_control"), of(TREATMENT, "converted", "k_test"))
+    return experiments.proportion_ztest(counts, alternative="less").drop("significant")
+
+
+def daily_arm_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users, payers and deposit revenue per enrolment date and arm."""
+    return funnels.daily_arm_activity(_experiment(spark, data_dir))
+
+
 # Metric names of the two step conversions.
 CONVERSION_METRICS = {
     ("registration", "first_deposit"): "registration_to_first_deposit",
@@ -202,7 +223,11 @@ def _metric_values(log: DataFrame) -> DataFrame:
     arppu = revenue.arppu(log).select(F.lit("arppu").alias("metric"), "arm", F.col("arppu").alias("value"))
     conv = funnels.step_conversion(log).select(_conversion_metric().alias("metric"), "arm",
                                                F.col("rate").alias("value"))
-    return arpu.unionByName(arppu).unionByName(conv)
+    # one row without an arm keeps a metric that no user qualifies for
+    names = log.sparkSession.createDataFrame(
+        [(name, None, None) for name in ("arpu", "arppu", *CONVERSION_METRICS.values())],
+        "metric string, arm string, value double")
+    return names.unionByName(arpu).unionByName(arppu).unionByName(conv)
 
 
 def metric_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,12 @@ def listing_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time on market by region and band for towns: counts, shares, means and medians."""
-    return market.exposure_segments(listings_frame(spark, data_dir))
+    return market.exposure_segments(listings_enriched(spark, data_dir))
+
+
+def price_per_m2_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median price per square metre by region and number of rooms."""
+    return market.price_per_m2_by_rooms(listings_enriched(spark, data_dir))
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:

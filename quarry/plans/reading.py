@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import distributions, experiments, quality
+from quarry.operators.quantiles import exact_quantiles
 from quarry.plans.common import load, store
 
 CITY_A = "Санкт-Петербург"
@@ -34,6 +36,15 @@ def reading_hours_describe(spark: SparkSession, data_dir: str) -> DataFrame:
                                   percentiles=[0.25, 0.5, 0.75], names=["q25", "median", "q75"])
 
 
+def reading_hours_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 5th, 50th, 95th and 99th percentiles of hours per city, with the number of users."""
+    rows = store(spark, reading_frame(spark, data_dir), "reading_hours")
+    quantiles = exact_quantiles(rows, "hours", [0.05, 0.5, 0.95, 0.99], by=["city"], names=["p05", "p50", "p95", "p99"])
+    counts = rows.groupBy(F.col("city").alias("_city")).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(quantiles.drop("n"), F.col("city").eqNullSafe(F.col("_city")), "left")
+            .select(F.col("_city").alias("city"), "n", "p05", "p50", "p95", "p99"))
+
+
 def reading_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey fences per city and the users above the upper fence."""
     return distributions.iqr_outliers(reading_frame(spark, data_dir), "hours", by=["city"])

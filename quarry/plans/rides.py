@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import rides
 from quarry.plans.common import load
-from quarry.session import run_folder
-from quarry.sources.sinks import overwrite_partitions, require_input, write_table
+from quarry.session import job_folder
+from quarry.sources.sinks import overwrite_partitions, require_input
+from quarry.sources.tables import SCHEMAS
+from quarry.streaming.trip_mart import merge_batch, merge_state, read_mart
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,20 +19,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per ride: its latest change."""
-    return rides.latest_change(_feed(spark, data_dir))
-
-
-def upsert_current_state(spark: SparkSession, state_path: str | None, changes: DataFrame, out_path: str) -> DataFrame:
-    """Merge a batch of changes into a current-state table and write the result to ``out_path``.
-
-    The merge is the same latest-change rule as :func:`rides.latest_change` applied to the old
-    state plus the new changes, so replaying a batch or merging it twice leaves the table as it is.
-    """
-    merged = changes if state_path is None else spark.read.parquet(state_path).unionByName(changes)
-    current = rides.latest_change(merged).withColumn("order_date", F.to_date("order_ts"))
-    write_table(current, out_path, partition_by=["order_date"])
-    return spark.read.parquet(out_path)
+    """Merge the feed into the lasting table of current rides and return it: one row per ride."""
+    state_path = f"{job_folder(spark, 'ride_state', data_dir)}/state"
+    merge_state(spark, _feed(spark, data_dir), state_path)
+    return spark.read.schema(SCHEMAS["rides"]).parquet(state_path).select(*rides.RIDE_COLUMNS)
 
 
 def refresh_trip_mart(spark: SparkSession, current: DataFrame, mart_path: str, day: str | None = None,
@@ -49,25 +41,31 @@ def refresh_trip_mart(spark: SparkSession, current: DataFrame, mart_path: str, d
         scope = current.where(day_col)
     mart = rides.daily_trip_mart(scope)
     overwrite_partitions(mart, mart_path, ["order_date"])
-    result = spark.read.parquet(mart_path)
     if table_name:
+        register_mart(spark, table_name, mart_path)
+    return spark.read.parquet(mart_path)
+
+
+def register_mart(spark: SparkSession, table_name: str, mart_path: str) -> None:
+    """Make the mart's partitions known under ``table_name``, at the first refresh and at later ones."""
+    if not spark.catalog.tableExists(table_name):
         spark.catalog.createTable(table_name, path=mart_path, source="parquet")
-        spark.sql(f"MSCK REPAIR TABLE {table_name}")
-    return result
+    spark.sql(f"MSCK REPAIR TABLE {table_name}")
 
 
 def daily_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily trip mart day by day from the ride feed and return the stored mart.
+    """Bring the lasting trip mart up to date with the ride feed and return it.
 
-    The feed is merged into the current state once; then each order date present is refreshed as
-    its own partition, as a daily schedule would, and the stored mart is returned.
+    Stops if no ride has arrived. The feed is merged into the current state, and only the order dates it
+    touches are replaced in state and mart, so a rerun gives the same table. SQL clients find the mart as
+    ``trip_mart_<key>``, with a key for each input folder.
     """
-    state = upsert_current_state(spark, None, _feed(spark, data_dir), run_folder(spark, "ride_state"))
-    mart_path = run_folder(spark, "trip_mart")
-    mart = rides.daily_trip_mart(state)
-    overwrite_partitions(mart, mart_path, ["order_date"])
-    return spark.read.parquet(mart_path).select(
-        "order_date", "city", "tariff", "rides", "completed", "cancelled", "revenue", "distance_km", "riders", "drivers")
+    feed = _feed(spark, data_dir)
+    require_input(spark, feed, F.col("order_ts").isNotNull(), "no ride with an order time")
+    root = job_folder(spark, "trip_mart", data_dir)
+    merge_batch(spark, feed, f"{root}/state", f"{root}/mart")
+    register_mart(spark, f"trip_mart_{root.rpartition('-')[2]}", f"{root}/mart")
+    return read_mart(spark, f"{root}/mart")
 
 
 def approx_daily_riders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -59,10 +59,26 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under :func:`work_root` for one run of one job."""
     root = work_root(spark)
-    path = root.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return root.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of one job over one input, under :func:`work_root`.
+
+    A job that keeps state there, such as a stream's checkpoint, goes on from it when it runs again.
+    """
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_root(spark).rstrip("/") + f"/{name}-{key}"
+
+
+def file_status(spark: SparkSession, path: str):
+    """What the path's own file system knows of it; None if nothing is there.
+
+    Spark's file system decides, so a path without a scheme means the same here as in a read.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(hadoop_path) if system.exists(hadoop_path) else None
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import file_status
 from quarry.sources.tables import SCHEMAS, table_path
 
 
@@ -20,8 +20,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    status = file_status(spark, path)
+    if status and status.isFile():
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import run_folder
+from quarry.session import job_folder
 from quarry.sources.sinks import overwrite_partitions
 from quarry.streaming.feeds import run_batches, stream_table
 
@@ -42,7 +42,7 @@ def read_new_users(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def new_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the whole event log as a stream and return the resulting daily counts."""
-    root = run_folder(spark, "new_users_stream")
+    """Process what has arrived of the event log since the last call and return the daily counts."""
+    root = job_folder(spark, "new_users_stream", data_dir)
     run_new_users_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
     return read_new_users(spark, f"{root}/table")

@@ -10,14 +10,12 @@ a failure leaves both tables as they were.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import rides
-from quarry.session import run_folder, work_root
+from quarry.session import file_status, job_folder, materialize
 from quarry.sources.sinks import overwrite_partitions
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming.feeds import run_batches, stream_table
@@ -26,27 +24,27 @@ MART_COLUMNS = ("order_date", "city", "tariff", "rides", "completed", "cancelled
                 "riders", "drivers")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
+def merge_state(spark: SparkSession, changes: DataFrame, state_path: str) -> DataFrame:
+    """Upsert ride changes into the current-state table by ride and return the rides of the touched dates.
 
-def merge_batch(spark: SparkSession, changes: DataFrame, state_path: str, mart_path: str) -> None:
-    """Fold one batch of ride changes into the current state and refresh the touched mart dates."""
+    Only the order dates of ``changes`` are read and replaced. Merging the same changes again, or in
+    another order, leaves the table as it is.
+    """
     changes = changes.withColumn("order_date", F.to_date("order_ts"))
-    dates = changes.select("order_date").distinct()
     merged = changes
-    if _exists(spark, state_path):
+    if file_status(spark, state_path):
         state_schema = T.StructType([*SCHEMAS["rides"].fields, T.StructField("order_date", T.DateType())])
-        old = spark.read.schema(state_schema).parquet(state_path).join(F.broadcast(dates), "order_date", "left_semi")
-        merged = old.unionByName(changes)
-    current = rides.latest_change(merged).withColumn("order_date", F.to_date("order_ts"))
-    work_root(spark)
-    current = current.checkpoint(eager=True)
+        dates = changes.select(F.col("order_date").alias("_date")).distinct()
+        old = spark.read.schema(state_schema).parquet(state_path)
+        merged = old.join(F.broadcast(dates), F.col("order_date").eqNullSafe(F.col("_date")), "left_semi").unionByName(changes)
+    current = materialize(rides.latest_change(merged).withColumn("order_date", F.to_date("order_ts")))
     overwrite_partitions(current, state_path, ["order_date"])
+    return current
+
+
+def merge_batch(spark: SparkSession, changes: DataFrame, state_path: str, mart_path: str) -> None:
+    """Fold one batch of ride changes into the current state and refresh the touched mart dates."""
+    current = merge_state(spark, changes, state_path)
     overwrite_partitions(rides.daily_trip_mart(current).select(*MART_COLUMNS[1:], "order_date"), mart_path,
                          ["order_date"])
 
@@ -70,7 +68,7 @@ def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
 
 
 def daily_trip_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the whole ride feed as a stream and return the resulting mart."""
-    root = run_folder(spark, "trip_mart_stream")
+    """Process what has arrived of the ride feed since the last call and return the mart."""
+    root = job_folder(spark, "trip_mart_stream", data_dir)
     run_trip_mart_stream(spark, data_dir, f"{root}/state", f"{root}/mart", f"{root}/checkpoint")
     return read_mart(spark, f"{root}/mart")
