@@ -6,8 +6,9 @@ registers become candidates; an estimate of their similarity, corrected for regi
 chance, drops most of the wrong ones, and the rest are confirmed on the full sets.
 
 Documents with the same set are one from the start, so a thousand copies cost as much as one. In a band
-that many documents share, all of them are compared with one of them, another one in each band, and not with
-each other. Only documents that are still apart after that are compared among themselves.
+that many documents share, all of them are compared with one of them and not with each other: the one that
+meets the most documents over all its bands, such as the original of many edited copies. Only documents that are
+still apart after that are compared among themselves.
 """
 
 from __future__ import annotations
@@ -152,10 +153,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(whole.groupBy("set_key").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "sets")
     banded = stored(_banded(sets), "bands")
 
-    pivots = (banded.groupBy("band").agg(F.min_by("id", F.xxhash64("band", "id")).alias("b"), F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") > 1).drop("n"))
-    pivots = stored(pivots, "pivots")
-    first = banded.join(pivots, "band").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+    shared = stored(banded.join(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "band"), "bands")
+    # the fraction orders documents that meet equally many others
+    met = shared.groupBy("id").agg((F.sum("n") + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)).alias("met"))
+    pivots = stored(shared.join(met, "id").groupBy("band").agg(F.max_by("id", "met").alias("b")), "pivots")
+    first = shared.join(pivots, "band").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
     least = percent / 100 - ESTIMATE_MARGIN
     likely = stored(_likely(stored(first.filter("a < b").distinct(), "pairs"), sets, least), "likely")
 
@@ -171,7 +173,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # bands that still hold several components: first every document is compared with the one that has the
     # fewest shingles of its own, such as the original of many edited copies, then with all it may still match
-    members = _members(banded.join(pivots.select("band"), "band"), labels)
+    members = _members(shared.select("band", "id"), labels)
     if not members.isEmpty():
         rare = stored(_own_shingles(stored(_with_shingles(
             texts, members.select("id").distinct(), words), "shingles")), "own-shingles")
