@@ -91,21 +91,22 @@ class ToxicityModel:
     bias: float = -3.0
 
 
-def _plain_words(text: str, restorer: Restorer, cache: dict[str, str]) -> set[str]:
-    """The distinct restored words of a text."""
+def _plain_words(text: str, restorer: Restorer, cache: dict[str, str], wanted=bool) -> set[str]:
+    """The distinct restored words of a text, those that are ``wanted``."""
     text = text.lower()
-    words = set()
-    for token in set(text.split()):
-        word = cache.get(token)
-        if word is None:
-            word = _TRIMMED.sub("", token)
-            if len(word) <= 40 and _DISGUISED.search(word):
-                word = restorer.restore(word)
-            if len(cache) > WORKER_CACHE_WORDS:
-                cache.clear()
-            cache[token] = word
-        words.add(word)
-    words.update(restorer.restore(match.group()) for match in _SPACED.finditer(text) if len(match.group()) <= 60)
+    tokens = set(text.split())
+    new = tokens.difference(cache)
+    if len(cache) + len(new) > WORKER_CACHE_WORDS:
+        cache.clear()
+        new = tokens
+    for token in new:
+        word = _TRIMMED.sub("", token)
+        if len(word) <= 40 and _DISGUISED.search(word):
+            word = restorer.restore(word)
+        cache[token] = word if wanted(word) else ""
+    words = set(map(cache.__getitem__, tokens))
+    spaced = (restorer.restore(match.group()) for match in _SPACED.finditer(text) if len(match.group()) <= 60)
+    words.update(filter(wanted, spaced))
     words.discard("")
     return words
 
@@ -178,17 +179,13 @@ def _with_sums(docs: DataFrame, model: ToxicityModel, text_col: str = "text") ->
     @F.pandas_udf("double")
     def add_up(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         characters, weights = shared.value
-        restorer, cache, known = Restorer(characters), {}, {}
+        restorer, cache = Restorer(characters), {}
 
         def weight(word: str) -> float:
-            if word not in known:
-                if len(known) > WORKER_CACHE_WORDS:
-                    known.clear()
-                known[word] = max(weights.get(feature, 0.0) for feature in _features(word))
-            return known[word]
+            return max(weights.get(feature, 0.0) for feature in _features(word))
 
         for texts in batches:
-            yield pd.Series([math.fsum(map(weight, _plain_words(text, restorer, cache))) for text in texts],
+            yield pd.Series([math.fsum(map(weight, _plain_words(text, restorer, cache, weight))) for text in texts],
                             dtype=float)
 
     return docs.withColumn("sum", add_up(F.coalesce(F.col(text_col), F.lit(""))))
