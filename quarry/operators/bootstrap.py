@@ -99,7 +99,10 @@ def bootstrap_replicates(totals: DataFrame, arm: str = "arm", user: str = "user_
     weighted = resample_weights(base, arm, user, replicates, seed).select("replicate", arm, "_x", "_w")
     brackets = _arm_brackets(base, arm, probs)
     names = [f"_v{i}" for i in range(len(probs))]
-    q = weighted_quantiles(weighted, ["replicate", arm], brackets, [arm], probs, names=names)
+    # every replicate draws as many users as the arm has
+    sizes = base.groupBy(arm).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"), arm, "_n")
+    q = weighted_quantiles(weighted, ["replicate", arm], brackets, [arm], probs, names=names, totals=sizes)
     stacked = q.select("replicate", arm, F.inline(F.array(*[
         F.struct(F.lit(int(round(p * 100))).alias("quantile"), F.col(nm).alias("_value"))
         for p, nm in zip(probs, names)])))

@@ -95,16 +95,13 @@ def box_stats(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5
     whiskers = _attach(vals, fences.select(*by, "_lf", "_uf"), by).groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_uf"), F.col("_v"))).alias("upper_whisker"),
+        # a value is beyond a whisker exactly when it is beyond the fence
+        F.count_if(F.col("_v") < F.col("_lf")).alias("below"),
+        F.count_if(F.col("_v") > F.col("_uf")).alias("above"),
     )
-    beyond = _attach(vals, whiskers, by).groupBy(*by).agg(
-        F.count_if(F.col("_v") < F.col("lower_whisker")).alias("below"),
-        F.count_if(F.col("_v") > F.col("upper_whisker")).alias("above"),
-    )
-    out = fences
-    for part in (whiskers, beyond):
-        out = (out.join(part, [out[k].eqNullSafe(part[k]) for k in by], "left")
-               .select(*[out[k] for k in by], *[c for c in out.columns if c not in by],
-                       *[c for c in part.columns if c not in by]))
+    out = fences.join(whiskers, [fences[k].eqNullSafe(whiskers[k]) for k in by], "left").select(
+        *[fences[k] for k in by], *[c for c in fences.columns if c not in by],
+        *[c for c in whiskers.columns if c not in by])
     return out.select(*out_by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "below", "above")
 
 
@@ -154,9 +151,9 @@ def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) ->
 def kde_curve(df: DataFrame, column: str, by: Sequence[str] = (), points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points from min to max.
 
-    Bandwidth follows Scott's rule, ``h = std * n^(-1/5)``. Each value contributes to every grid
-    point of its group; contributions are summed with map-side combining, so the cost is linear in
-    rows times points and no group is gathered in one place. Groups with ``n < 2`` or ``h = 0`` give
+    Bandwidth follows Scott's rule, ``h = std * n^(-1/5)``. Each distinct value contributes to every
+    grid point of its group, weighted by its count; contributions are summed with map-side combining,
+    so the cost is linear in distinct values times points and no group is gathered in one place. Groups with ``n < 2`` or ``h = 0`` give
     no rows. Output: ``by, point, x, density``.
     """
     out_by = list(by)
@@ -172,9 +169,9 @@ def kde_curve(df: DataFrame, column: str, by: Sequence[str] = (), points: int =
                         "_min", step.alias("_step"))
     grid = grid.withColumn("x", F.col("_min") + F.col("point").cast("double") * F.col("_step")).drop("_min", "_step")
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    contrib = _attach(vals, grid, by)
+    contrib = _attach(vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_m")), grid, by)
     z = (F.col("x") - F.col("_v")) / F.col("_h")
-    dens = contrib.groupBy(*by, "point", "x", "_n", "_h").agg(F.sum(F.exp(F.lit(-0.5) * z * z)).alias("_k"))
+    dens = contrib.groupBy(*by, "point", "x", "_n", "_h").agg(F.sum(F.col("_m") * F.exp(F.lit(-0.5) * z * z)).alias("_k"))
     return dens.select(*out_by, F.col("point").cast("int").alias("point"), "x",
                        (F.col("_k") * F.lit(norm) / (F.col("_n") * F.col("_h"))).alias("density"))
 

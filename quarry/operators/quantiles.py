@@ -213,17 +213,19 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 
 def weighted_quantiles(data: DataFrame, keys: Sequence[str], brackets: DataFrame, bracket_keys: Sequence[str],
-                       probs: Sequence[float], kind: str = "cont", names: Sequence[str] | None = None) -> DataFrame:
+                       probs: Sequence[float], kind: str = "cont", names: Sequence[str] | None = None,
+                       totals: DataFrame | None = None) -> DataFrame:
     """Exact quantiles of weighted rows, with brackets supplied by the caller.
 
     ``data`` has ``keys``, ``_x`` and a positive integer weight ``_w``: each row stands for ``_w``
     copies of its value. ``brackets`` has ``bracket_keys`` (a subset of ``keys``), ``_q`` and
     ``_lo``/``_hi`` per probability index; a bracket that misses is recomputed over the whole
-    range. Used by the bootstrap, whose replicates share one bracket per arm.
+    range. Used by the bootstrap, whose replicates share one bracket per arm. ``totals`` gives each
+    group's summed weight as ``_n`` where the caller knows it, which saves one pass over ``data``.
     """
     keys = list(keys)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    totals = materialize(data.groupBy(*keys).agg(F.sum("_w").alias("_n")))
+    totals = materialize(data.groupBy(*keys).agg(F.sum("_w").alias("_n")) if totals is None else totals)
     rows = []
     for i, (p, kd) in enumerate(zip(probs, _kinds(kind, len(probs)))):
         k1, k2, frac = _target_ranks(F.col("_n"), p, kd)

@@ -256,7 +256,9 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     does not stop the report.
     """
     store(spark, experiments.experiment_log_checks(_log(spark, data_dir)), "experiment_log_checks")
-    return store(spark, scorecard_frame(_experiment(spark, data_dir)), "experiment_scorecard")
+    # the metrics and tests read these columns many times
+    log = store(spark, _experiment(spark, data_dir).select("group", "user_id", "event_name", "amount"), "experiment_log")
+    return store(spark, scorecard_frame(log), "experiment_scorecard")
 
 
 # Payer quantiles and the bootstrap.
