@@ -173,12 +173,14 @@ def _log_sum(values: list[float]) -> float:
 def train(docs: DataFrame, text_col: str = "text") -> SegmentField:
     """Fit the field on up to ``TRAIN_TEXTS`` texts of up to ``TRAIN_MAX_CHARS`` characters with digits.
 
-    The texts with the smallest hashes are taken, so every run over the same corpus learns the same.
+    The distinct texts with the smallest hashes are taken, so every run over the same corpus learns the same.
     """
     text = F.col("text")
-    sample = (docs.select(F.col(text_col).alias("text"))
+    sample = (docs.select(F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
               .filter(text.rlike("[0-9]{3}") & (F.char_length(text) <= TRAIN_MAX_CHARS)))
-    texts = [row["text"] for row in sample.orderBy(F.xxhash64("text"), "text").limit(TRAIN_TEXTS).collect()]
+    # hashes alone settle which texts are taken, so no others are sent to the driver
+    last = sample.select("hash").distinct().orderBy("hash").limit(TRAIN_TEXTS).agg(F.max("hash")).first()[0]
+    texts = [row["text"] for row in sorted(sample.filter(F.col("hash") <= F.lit(last)).distinct().collect())]
     stretches, seen = [], defaultdict(int)
     for own in texts:
         spans = set(pattern_spans(own)) | {("secret", *m.span(1)) for m in _KEY.finditer(own)}
