@@ -7,15 +7,15 @@ chance, drops most of the wrong ones, and the rest are confirmed on the full set
 
 Documents with the same set are one from the start, so a thousand copies cost as much as one. In a band
 that many documents share, all of them are compared with one of them and not with each other: the one that
-meets the most documents over all its bands, such as the original of many edited copies. Only documents that are
-still apart after that are compared among themselves.
+meets the most documents over all its bands, such as the original of many edited copies. Documents that are still
+apart after that are compared among themselves only if they share enough of their differences from it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
@@ -171,28 +171,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.unionByName(more)
     labels = components(links)
 
-    # bands that still hold several components: first every document is compared with the one that has the
-    # fewest shingles of its own, such as the original of many edited copies, then with all it may still match
+    # bands that still hold several components: every document is compared with the one that has the fewest shingles
+    # of its own, such as the original of many edited copies, and then with those that share its differences from that
     members = _members(shared.select("band", "id"), labels)
     if not members.isEmpty():
-        rare = stored(_own_shingles(stored(_with_shingles(
-            texts, members.select("id").distinct(), words), "shingles")), "own-shingles")
-        centres = members.join(rare, "id").groupBy("band").agg(F.min_by("id", F.struct(F.col("own") / F.col("n"), "id")).alias("b"))
-        near = members.join(stored(centres, "pivots"), "band").select(
-            F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        links = links.unionByName(_linked(near.filter("a < b"), likely, sets, texts, words, percent))
-        labels = components(links)
-        members = stored(_members(members.select("band", "id"), labels).join(rare, "id"), "members")
+        full = stored(_with_shingles(texts, members.select("id").distinct(), words), "shingles")
+        members = stored(members.join(_own_shingles(full), "id"), "members")
+        centres = members.groupBy("band").agg(F.min_by("id", F.struct(F.col("own") / F.col("n"), "id")).alias("centre"))
         # what a document has alone is in no intersection and in every union
-        members = members.filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
-        a, b = (members.select("band", *[F.col(name).alias(f"{side}_{name}") for name in ("id", "component", "n", "own")])
-                for side in "ab")
-        shared = F.least(F.col("a_n") - F.col("a_own"), F.col("b_n") - F.col("b_own"))
-        union = F.greatest(F.col("a_n") + F.col("b_own"), F.col("b_n") + F.col("a_own"))
-        rest = a.join(b, (a["band"] == b["band"]) & (F.col("a_id") < F.col("b_id"))
-                      & (F.col("a_component") != F.col("b_component")) & (100 * shared >= percent * union))
-        links = links.unionByName(_linked(rest.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")),
-                                          likely, sets, texts, words, percent))
+        around = (members.filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
+                  .join(stored(centres, "centres"), "band").select("centre", "id").filter("centre != id").distinct())
+        differing = stored(_differences(around, full, percent), "differences")
+        links = links.unionByName(differing.filter("not far").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+        labels = components(links)
+        rest = _apart(stored(_sharing_differences(differing, percent).distinct(), "pairs"), labels)
+        links = links.unionByName(_linked(rest, likely, sets, texts, words, percent))
         labels = components(links)
 
     classes = stored(sets.select("set_key", "id").join(labels, "id", "left")
@@ -227,6 +220,55 @@ def _own_shingles(shingles: DataFrame) -> DataFrame:
             .select("id", "n", F.coalesce("own", F.lit(0)).alias("own")))
 
 
+def _differences(around: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """(centre, id, n, m, far, differing): the shingles that only one of ``id`` and ``centre`` has. ``n`` and ``m`` are
+    the sizes of their sets, and ``far`` says that the two are not linked."""
+
+    @F.pandas_udf("array<long>")
+    def differing(own: pd.Series, centre: pd.Series) -> pd.Series:
+        return pd.Series([np.setxor1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True)
+                          for a, b in zip(own, centre)], dtype=object)
+
+    centres = full.select(F.col("id").alias("centre"), F.col("shingles").alias("centre_set"))
+    n, m = ((F.octet_length(name) / 8).cast("long") for name in ("shingles", "centre_set"))
+    return (around.join(full, "id").join(centres, "centre")
+            .select("centre", "id", n.alias("n"), m.alias("m"), differing("shingles", "centre_set").alias("differing"))
+            .withColumn("far", (100 + percent) * F.size("differing") > (100 - percent) * (F.col("n") + F.col("m"))))
+
+
+def _sharing_differences(differing: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every pair around one centre that may be linked, but for pairs that are both linked to the centre.
+
+    Let x and y differ from the centre c by the sets X and Y. They differ from each other by what only one of X and Y
+    holds, so with k = (100 - percent) / (100 + percent) they are linked if and only if
+    2 |X & Y| >= |X| + |Y| - k (|x| + |y|). If y is far from c, |Y| > k (|y| + |c|), so X and Y share over
+    (|X| + k |c| - k |x|) / 2 elements. Any linked y also has at most 100 / percent times the size of x, so they share at
+    least |X| - |x| (100 - percent) / percent. With the elements of X and Y in one order, the rarest first, such
+    pairs meet in an element near the start of both, and enough of both must follow it.
+    """
+    more, less = 100 + percent, 100 - percent
+    size = F.size("differing").cast("long")
+    least = size - F.floor(less * F.col("n") / percent)
+    to_far = F.floor((more * size + less * (F.col("m") - F.col("n"))) / (2 * more)) + 1
+    to_near = F.when(F.col("far"), F.ceil((more * size - less * (F.col("n") + F.col("m"))) / (2 * more))).otherwise(to_far)
+    each = differing.select(
+        "centre", "id", "far", size.alias("size"), (more * size - less * F.col("n")).alias("excess"),
+        (size - F.greatest(least, to_far) + 1).alias("to_far"),
+        (size - F.greatest(least, to_near, F.lit(1)) + 1).alias("to_near"), F.explode("differing").alias("shingle"))
+    common = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("held_by")).filter("held_by > 1")
+    own = Window.partitionBy("centre", "id")
+    # elements that no other document shares come first in the order and are left out
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("held_by", "shingle"))
+    placed = stored(each.join(common, ["centre", "shingle"]).withColumn("place", place).filter("place <= to_near"), "starts")
+    a, b = (placed.select("centre", "shingle", *[F.col(name).alias(f"{side}_{name}") for name in
+                          ("id", "far", "excess", "to_far", "place")], (F.col("size") - F.col("place") + 1).alias(f"{side}_left"))
+            for side in "ab")
+    meets = F.when(F.col("a_far"), (F.col("b_place") <= F.col("b_to_far")) & (F.col("a_id") < F.col("b_id"))).otherwise(True)
+    enough = 2 * more * F.least("a_left", "b_left") >= F.col("a_excess") + F.col("b_excess")
+    pairs = a.filter("a_place <= a_to_far").join(b.filter("b_far"), ["centre", "shingle"]).filter(meets & enough)
+    return pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"))
+
+
 def _linked(pairs: DataFrame, known: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): the pairs, but for the ``known`` ones, that an estimate and then the full sets confirm."""
     new = stored(pairs.distinct().join(known, ["a", "b"], "left_anti"), "pairs")

@@ -56,6 +56,36 @@ def test_near_duplicates_equal_brute_force(spark, rng):
             assert (row["n_shingles"], row["component_id"], row["kept"]) == (len(sets[i]), least[i], least[i] == i)
 
 
+def test_copies_of_one_text_that_lie_just_below_the_threshold(spark, rng):
+    base = sentence(rng, 120)
+    texts = [base] + [_edited(rng, base, 3 + i % 7) for i in range(120)]
+    texts += [_edited(rng, texts[i], 1 + i % 4) for i in range(60, 100)]  # copies of copies share their edits
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(docs, words=3, percent=85).collect()}
+    words = [text.split() for text in texts]
+    sets = [{tuple(own[k:k + 3]) for k in range(len(own) - 2)} for own in words]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert got == _reach(range(len(sets)), links)
+
+
+def test_pairs_that_share_differences_lose_no_link(spark, rng):
+    centre = set(range(100))
+    sets = [centre]
+    for i in range(150):
+        parent = sets[rng.randrange(len(sets))]
+        kept = set(rng.sample(sorted(parent), max(len(parent) - rng.randint(0, 12), 1)))
+        sets.append(kept | {rng.randint(1000, 1400) for _ in range(rng.randint(0, 12))})
+    packed = [(i, bytearray(np.array(sorted(own), np.uint64).tobytes())) for i, own in enumerate(sets)]
+    full = spark.createDataFrame(packed, "id long, shingles binary")
+    around = spark.createDataFrame([(0, i) for i in range(1, len(sets))], "centre long, id long")
+    differing = minhash._differences(around, full, 80).cache()
+    near = {r["id"] for r in differing.filter("not far").collect()}
+    pairs = {tuple(r) for r in minhash._sharing_differences(differing, 80).collect()}
+    links = {(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert near == {b for a, b in links if a == 0}
+    assert {(a, b) for a, b in links if a and not (a in near and b in near)} <= pairs
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(12, 8))
