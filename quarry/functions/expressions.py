@@ -71,6 +71,13 @@ def add_days_rounded(date, days) -> Column:
     return F.date_add(_col(date), F.bround(_col(days), 0).cast("int"))
 
 
+def hours_between(start, end) -> Column:
+    """Hours with fractions from one timestamp without time zone to a later one."""
+    passed = _col(end) - _col(start)
+    parts = {"DAY": 24.0, "HOUR": 1.0, "MINUTE": 1 / 60, "SECOND": 1 / 3600}
+    return sum(F.date_part(F.lit(part), passed).cast("double") * hours for part, hours in parts.items())
+
+
 def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
                              right_keys: Sequence[str] | None = None) -> Column | None:
     """Equality on all keys where NULL matches NULL, for joining grouped results back."""

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.functions.expressions import ratio, round_half_even
+from quarry.functions.expressions import hours_between, ratio, round_half_even
+from quarry.operators.quantiles import exact_quantiles
 
 # The app's onboarding funnel, in order.
 FUNNEL_STEPS = (
@@ -79,6 +80,35 @@ def funnel(log: DataFrame, spark: SparkSession, steps: Sequence[str] = FUNNEL_ST
                       F.when(F.col("step_no") > 1, prev).alias("pct_of_previous")).orderBy("step_no")
 
 
+def step_times(log: DataFrame, steps: Sequence[str] = FUNNEL_STEPS, event: str = "event_name",
+               time: str = "event_ts", user: str = "user_id") -> DataFrame:
+    """(step_no, hours) for every user who reached a step and the one before it, each at its earliest event.
+
+    ``hours`` is the time between the two, NULL if the step was reached before the previous one.
+    """
+    reached = log.where(F.col(event).isin(list(steps))).groupBy(user).agg(
+        *[F.min(F.when(F.col(event) == F.lit(s), F.col(time))).alias(f"_t{i}") for i, s in enumerate(steps)])
+    both = reached.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("step_no"), F.col(f"_t{i - 1}").alias("_from"), F.col(f"_t{i}").alias("_to"))
+        for i in range(1, len(steps))]))).where(F.col("_from").isNotNull() & F.col("_to").isNotNull())
+    return both.select("step_no", F.when(F.col("_to") >= F.col("_from"), hours_between("_from", "_to")).alias("hours"))
+
+
+def step_time_report(times: DataFrame, spark: SparkSession, steps: Sequence[str] = FUNNEL_STEPS,
+                     within_hours: float = 168.0) -> DataFrame:
+    """One row per step after the first: users who reached it and the previous one, how many in that order,
+    and the median, 90th percentile and share within ``within_hours`` of the time that these took."""
+    hours = F.col("hours")
+    counts = times.groupBy("step_no").agg(
+        F.count(F.lit(1)).alias("both"), F.count(hours).alias("in_order"), F.count_if(hours <= within_hours).alias("soon"))
+    typical = exact_quantiles(times, "hours", [0.5, 0.9], by=["step_no"], names=["median_hours", "p90_hours"]).drop("n")
+    spine = step_spine(spark, steps).where(F.col("step_no") > 1)
+    return spine.join(counts, "step_no", "left").join(typical, "step_no", "left").select(
+        "step_no", "step", F.coalesce("both", F.lit(0)).alias("both_users"),
+        F.coalesce("in_order", F.lit(0)).alias("in_order_users"), "median_hours", "p90_hours",
+        ratio("soon", "in_order").alias("within_week")).orderBy("step_no")
+
+
 def funnel_by_arm(log: DataFrame, spark: SparkSession, arm: str = "group", steps: Sequence[str] = FUNNEL_STEPS,
                   event: str = "event_name", user: str = "user_id") -> DataFrame:
     """The funnel per arm; an absent step counts 0 users. Rates unrounded, NULL on a zero base.

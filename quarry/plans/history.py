@@ -4,9 +4,12 @@ what is measured on it (acquisition, funnel, risk conversion, revenue baseline).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.operators import distributions, funnels, quality, revenue
+from quarry.operators import distributions, funnels, quality, retention, revenue
 from quarry.plans.common import load, store
+from quarry.sources.files import scan_csv
+from quarry.sources.tables import SCHEMAS
 
 CATEGORY_COLUMNS = ("country_code", "platform", "event_name", "risk_level")
 USER_TIME_KEYS = ("user_id", "first_ts", "first_dt", "event_ts")
@@ -88,6 +91,17 @@ def step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel(_clean(spark, data_dir), spark)
 
 
+def funnel_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users of the cleaned history take from each onboarding step to the next."""
+    times = store(spark, funnels.step_times(_clean(spark, data_dir)), "funnel_step_times")
+    return funnels.step_time_report(times, spark)
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of new users who are active again in each week after they start, by starting week."""
+    return retention.weekly_retention(_events(spark, data_dir))
+
+
 def first_purchase_risk_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-deposit conversion by the risk level of each buyer's first purchase."""
     return funnels.first_touch_conversion(_clean(spark, data_dir))
@@ -96,3 +110,13 @@ def first_purchase_risk_conversion(spark: SparkSession, data_dir: str) -> DataFr
 def revenue_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and std of per-user deposit totals over all users of the cleaned history."""
     return revenue.revenue_baseline(_clean(spark, data_dir))
+
+
+def load_event_log(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load a history event log that was staged as headered CSV files, with ``row_no`` in file order.
+
+    The whole log is parsed and stored at once, so a malformed timestamp, date or number stops the load,
+    whichever columns are read later.
+    """
+    log = scan_csv(spark, csv_path, SCHEMAS["app_events"])
+    return store(spark, log.select(F.monotonically_increasing_id().alias("row_no"), "*"), "event_log")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import market
+from quarry.operators import market, selling
 from quarry.plans.common import load, store
 
 
@@ -41,6 +41,17 @@ def price_per_m2_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_per_m2_by_rooms(listings_enriched(spark, data_dir))
 
 
+def time_to_sell_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flats still on the market by days since publication, per region."""
+    (ads,) = load(spark, data_dir, "advertisement")
+    return selling.time_to_sell_curve(listings_frame(spark, data_dir), selling.last_listing_date(ads))
+
+
+def active_listing_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flat still on sale against removed flats of the same place and room count."""
+    return selling.active_listing_price_check(listings_enriched(spark, data_dir))
+
+
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publications against removals by calendar month, towns published 2015-2018."""
     return market.monthly_seasonality(listings_frame(spark, data_dir))

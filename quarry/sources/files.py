@@ -13,17 +13,18 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              index_column: str | None = None) -> DataFrame:
     """Read headered CSV files that were staged on shared storage.
 
-    With ``schema`` the columns are typed as declared (recommended at scale); otherwise types are
-    inferred, which costs an extra pass. Exports written with a saved row index have a blank first
-    header; Spark names it ``_c0`` and ``index_column`` renames it, so that export order survives.
-    NaN values that pandas writes for missing numbers become NULL.
+    With ``schema`` the columns are typed as declared, and a header that differs or a value that can't be parsed
+    fails the read; otherwise types are inferred, which costs an extra pass. Quotes are doubled inside quoted
+    values, which may hold line breaks, so each file is read by one task: stage a large log as many files. An
+    empty value is NULL and a quoted empty one an empty string. Exports written with a saved row index have a
+    blank first header; Spark names it ``_c0`` and ``index_column`` renames it, so that export order survives.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    reader = (spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
+              .option("multiLine", True).option("lineSep", "\n").option("quote", '"').option("escape", '"')
+              .option("nullValue", "\0").option("emptyValue", ""))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
-    if index_column and "_c0" in df.columns:
-        df = df.withColumnRenamed("_c0", index_column)
-    return nan_to_null(df)
+    return df.withColumnRenamed("_c0", index_column) if index_column and "_c0" in df.columns else df
 
 
 def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
