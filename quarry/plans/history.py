@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import distributions, funnels, quality, retention, revenue
+from quarry.operators import distributions, funnels, quality, retention, revenue, scoring
 from quarry.plans.common import load, store
 from quarry.sources.files import scan_csv
 from quarry.sources.tables import SCHEMAS
@@ -102,6 +102,12 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.weekly_retention(_events(spark, data_dir))
 
 
+def second_deposit_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a second deposit within a week, for every user who made a first one."""
+    return scoring.score_first_depositors(
+        store(spark, scoring.first_depositors(_events(spark, data_dir)), "first_depositors"))
+
+
 def first_purchase_risk_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-deposit conversion by the risk level of each buyer's first purchase."""
     return funnels.first_touch_conversion(_clean(spark, data_dir))
