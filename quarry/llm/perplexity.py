@@ -7,7 +7,7 @@ those counts are shuffled. The finished model is a set of sorted key arrays that
 
 A document is rejected by rule if it is very short or repeats itself, and otherwise if its
 perplexity lies outside the band of its language. The bands come from the perplexities of all
-documents that pass the rules.
+documents that pass the rules, where copies and near copies of a text count once.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
+from quarry.llm.words import mixed, word_hashes
 
 ORDER = 4
 # n-grams and contexts rarer than this share are left to the shorter ones, so no array of the model
@@ -33,12 +34,16 @@ MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 # A band reaches this many times as far from its centre as the 10th and 90th percentiles.
 BAND_WIDTH = 3.0
+# If texts strayed only as far as their words vary, those percentiles would lie this many standard deviations out.
+NORMAL_TENTH = 1.2816
 
 _BLANKS = b" \t\n\x0b\f\r"
 _NOT_COUNTED = _BLANKS + bytes(range(0x80, 0xC0))  # blanks and the later bytes of multi-byte characters
 _SYMBOLS = b"#*$%&|<>"
 _EDGE = 10  # the symbol before and after each word: no word holds a line break
 FEATURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ppl double"
+# For the bands only: how much the words of a text vary, and a hash that near copies mostly share.
+BAND_INPUTS = "_word_spread double, _sketch long"
 
 
 def _keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -183,12 +188,30 @@ def _repeated_words(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.bincount(text, np.cumsum(change[:-1]) > 0, len(lengths)).astype(np.int64)
 
 
+def _sketches(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each text of a batch, the least hash of its runs of three words."""
+    least = np.full(len(lengths), np.iinfo(np.uint64).max)
+    if len(hashes) > 2:
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        runs = mixed(mixed(mixed(hashes[:-2]) + hashes[1:-1]) + hashes[2:])
+        inside = text[:-2] == text[2:]
+        np.minimum.at(least, text[:-2][inside], runs[inside])
+    return least.view(np.int64)
+
+
 class _Scorer:
-    """Features of texts; remembers the scores of words it has met."""
+    """Features of texts; remembers the score, length and hash of words it has met."""
 
     def __init__(self, model: list[tuple[np.ndarray, ...]]):
         self.model, self.cache = model, {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        sizes = [len(word.translate(None, _NOT_COUNTED)) + 1 for word in words]
+        new = np.array(_word_scores(self.model, words)), np.array(sizes, float), word_hashes([b" ".join(words)])[0]
+        start = len(self.cache)
+        self.table = [np.concatenate(pair) for pair in zip(self.table, new)] if start else new
+        self.cache.update(zip(words, range(start, start + len(words))))
+
     def features(self, texts: list[bytes]) -> pd.DataFrame:
         words = [text.split() for text in texts]
         lengths = np.array([len(own) for own in words], np.int64)
@@ -197,17 +220,23 @@ class _Scorer:
         if len(self.cache) + len(new) > WORKER_CACHE_WORDS:
             self.cache.clear()
             new = list({word for own in words for word in own})
-        if new:
-            self.cache.update(zip(new, _word_scores(self.model, new)))
-        chars = np.array([len(text.translate(None, _NOT_COUNTED)) for text in texts], np.int64)
-        log_p = np.array([sum(map(self.cache.__getitem__, own)) for own in words], float)
+        if new or not self.cache:
+            self._learn(new)
+        at = np.fromiter((self.cache[word] for own in words for word in own), np.int64, lengths.sum())
+        log_p, sizes, stable = (column[at] for column in self.table)
+        text = np.repeat(np.arange(len(texts)), lengths)
+        total = np.maximum(np.bincount(text, sizes, len(texts)), 1)
+        log_ppl = -np.bincount(text, log_p, len(texts)) / total
+        varied = np.bincount(text, (log_p + log_ppl[text] * sizes) ** 2, len(texts))
         return pd.DataFrame({
             "n_words": lengths,
-            "word_chars": chars,
+            "word_chars": np.array([len(text.translate(None, _NOT_COUNTED)) for text in texts], np.int64),
             "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
             "n_dup_lines": [self._repeated_lines(text) for text in texts],
             "n_repeat_words": _repeated_words(hashes.view(np.uint64), lengths),
-            "log_ppl": np.where(lengths > 0, -log_p / np.maximum(chars + lengths, 1), np.nan),
+            "log_ppl": np.where(lengths > 0, log_ppl, np.nan),
+            "_word_spread": np.sqrt(varied * lengths) / total,
+            "_sketch": _sketches(stable, lengths),
         })
 
     @staticmethod
@@ -217,11 +246,11 @@ class _Scorer:
 
 
 def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], text_col: str = "text") -> DataFrame:
-    """``docs`` with the counted features of each whole text and ``log_ppl``, the log perplexity per
-    character (null without words)."""
+    """``docs`` with the counted features of each whole text, ``log_ppl``, the log perplexity per
+    character (null without words), and the columns of ``BAND_INPUTS``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(FEATURES)
+    @F.pandas_udf(f"{FEATURES}, {BAND_INPUTS}")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = _Scorer(shared.value)
         for texts in batches:
@@ -230,7 +259,7 @@ def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], text_col: str =
             parts = [scorer.features(raw[a:b]) for a, b in zip([0, *cuts], [*cuts, len(raw)]) if b > a]
             yield pd.concat(parts, ignore_index=True) if parts else scorer.features([])
 
-    names = [part.split()[0] for part in FEATURES.split(", ")]
+    names = [part.split()[0] for part in f"{FEATURES}, {BAND_INPUTS}".split(", ")]
     found = docs.drop(*names).withColumn("_features", features(F.coalesce(F.col(text_col), F.lit(""))))
     return found.select("*", "_features.*").drop("_features").withColumn("log_ppl", F.nanvl("log_ppl", F.lit(None)))
 
@@ -241,7 +270,8 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
     ``base_failed`` marks texts of fewer than 20 words and texts with over 30% of their words in
     repeated windows of eight words. Other texts are kept if their perplexity lies within the band of
-    their language, which is wider for short texts; a null language has a band of its own. Null and empty texts have no words and fail.
+    their language, which is wider for short texts; a null language has a band of its own. Copies of a text
+    don't narrow the band, which always leaves room for the variation between words. Null and empty texts have no words and fail.
     Repeated rows are judged alike. ``keep_cols`` names the columns to carry on, all by default;
     columns named like a result are replaced.
     """
@@ -250,20 +280,26 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed).withColumn("_lang", F.col(lang_col))
     if keep_cols is not None:
-        names = [part.split()[0] for part in FEATURES.split(", ")]
+        names = [part.split()[0] for part in f"{FEATURES}, {BAND_INPUTS}".split(", ")]
         scored = scored.select(*keep_cols, *names, "base_failed", "_lang")
     scored = stored(scored.drop("kept"), "quality")
-    passed = scored.filter(~F.col("base_failed"))
-    centres = passed.groupBy("_lang").agg(F.percentile_approx("log_ppl", 0.5, 10_000).alias("_centre"))
+    # one text for each sketch, chosen by a hash so that no kind of text is preferred
+    one = F.min(F.struct(F.xxhash64("log_ppl", "n_words"), "log_ppl", "n_words", "_word_spread")).alias("one")
+    texts = stored(scored.filter(~F.col("base_failed")).groupBy("_lang", "_sketch").agg(one)
+                   .select("_lang", "one.log_ppl", "one.n_words", "one._word_spread"), "distinct-texts")
+    centres = texts.groupBy("_lang").agg(
+        F.percentile_approx("log_ppl", 0.5, 10_000).alias("_centre"),
+        (BAND_WIDTH * NORMAL_TENTH * F.percentile_approx("_word_spread", 0.5, 10_000)).alias("_least"))
     # the mean over n words strays from its language's centre by about 1 / sqrt(n)
     stray = (F.col("log_ppl") - F.col("_centre")) * F.sqrt("n_words")
-    bands = (_with_lang(passed, centres).groupBy("_lang")
-             .agg(F.percentile_approx(stray, [0.1, 0.9], 10_000).alias("q"))
-             .select("_lang", (BAND_WIDTH * F.col("q")[0]).alias("_low"), (BAND_WIDTH * F.col("q")[1]).alias("_high")))
+    bands = (_with_lang(texts, centres).groupBy("_lang")
+             .agg(F.percentile_approx(stray, [0.1, 0.9], 10_000).alias("q"), F.first("_least").alias("_least"))
+             .select("_lang", F.least(BAND_WIDTH * F.col("q")[0], -F.col("_least")).alias("_low"),
+                     F.greatest(BAND_WIDTH * F.col("q")[1], F.col("_least")).alias("_high")))
     inside = stray.between(F.col("_low"), F.col("_high"))
-    return (_with_lang(scored, _with_lang(centres, bands))
+    return (_with_lang(scored, _with_lang(centres.drop("_least"), bands))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-            .drop("_lang", "_centre", "_low", "_high"))
+            .drop("_lang", "_centre", "_low", "_high", "_word_spread", "_sketch"))
 
 
 def _with_lang(rows: DataFrame, per_lang: DataFrame) -> DataFrame:

@@ -47,6 +47,16 @@ def test_quality_features_and_verdict(spark, rng):
     assert sum(got[i]["kept"] for i in range(noisy + 1, len(texts))) >= 55
 
 
+def test_copies_do_not_narrow_the_band_of_good_texts(spark, rng):
+    good = [sentence(rng, rng.randint(60, 200)) for _ in range(120)]
+    words = good[0].split()
+    near = [" ".join([*words[:i % 50], f"new{i}", *words[i % 50 + 1:]]) for i in range(3000)]
+    for copies in ([good[0]] * 3000, near):
+        rows = [(i, text, "en") for i, text in enumerate([*good, *copies])]
+        judged = perplexity.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+        assert judged.filter("doc_id < 120 AND kept").count() >= 114
+
+
 def test_disguised_insults_are_restored_and_scored(spark, rng):
     # "blockhead" stands for any insult; the labelled texts are made up
     rows = [(i, sentence(rng, 30) + (" blockhead " if i % 4 == 0 else " ") + sentence(rng, 20), int(i % 4 == 0))
