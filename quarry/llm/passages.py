@@ -2,8 +2,9 @@
 
 Every document gives seeds: runs of ``SEED_WORDS`` words with the smallest hash in their surroundings, so
 that equal stretches give equal seeds. A seed that several documents share is matched with its first
-occurrence only, which keeps the matches as many as the seeds however often a passage repeats. The
-matches of two documents are chained in order: each adds its words, less a cost for the gap since the one
+occurrence only, which keeps the matches as many as the seeds however often a passage repeats. Each run of
+``RUN_SEEDS`` seeds is matched with its own first occurrence too: parts of a passage may occur in earlier
+documents, but the runs across these parts still lead to a document that holds all of it. The matches of two documents are chained in order: each adds its words, less a cost for the gap since the one
 before, and a Fenwick tree gives the best predecessor. Each chain is then aligned word by word and extended at
 both ends; long and similar enough stretches are passages.
 """
@@ -22,6 +23,7 @@ from quarry.llm.words import batches, mixed, word_hashes
 
 SEED_WORDS = 5
 SEED_WINDOW = 10
+RUN_SEEDS = 4
 GAP_COST = 0.1
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
@@ -32,8 +34,7 @@ CHAINS = "array<struct<anchors:array<int>,start:int,end:int,other_start:int,othe
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of a text's seeds: each run of words whose hash is the least of a window.
 
-    The hash tells how often the text had the seed before, so that a line repeated many times matches
-    the same lines of another text one by one.
+    Then come the runs of ``RUN_SEEDS`` seeds, at the places of their first ones; only their hashes are odd.
     """
     n = len(hashes) - SEED_WORDS + 1
     if n < 1:
@@ -45,11 +46,22 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least = np.lib.stride_tricks.sliding_window_view(rolled, window).argmin(axis=1)
     places = np.unique(least + np.arange(len(least)))
     found = rolled[places]
+    n = max(0, len(found) - RUN_SEEDS + 1)
+    runs = np.zeros(n, np.uint64)
+    for at in range(RUN_SEEDS):
+        runs = mixed(runs + np.uint64(at + 1)) + found[at:at + n]
+    one = np.uint64(1)
+    return np.concatenate([places, places[:n]]), np.concatenate([_numbered(found) & ~one, _numbered(runs) | one])
+
+
+def _numbered(found: np.ndarray) -> np.ndarray:
+    """Hashes that also tell how often the text had the same one before, so that a line repeated many
+    times matches the same lines of another text one by one."""
     order = np.argsort(found, kind="stable")
     first = np.searchsorted(found[order], found[order])
     earlier = np.empty(len(found), np.uint64)
     earlier[order] = np.arange(len(found)) - first
-    return places, mixed(found + earlier)
+    return mixed(found + earlier)
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -144,10 +156,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def chain(matches: pd.Series) -> pd.Series:
         result = []
         for own in matches:
-            found = []
+            found, runs = [], {(m["place"], m["other_place"]) for m in own if m["run"]}
             for one in chains([(m["place"], m["other_place"]) for m in own]):
                 (start, other_start), (end, other_end) = one[0], one[-1]
-                if end - start + 2 * SEED_WINDOW + 2 * SEED_WORDS >= min_words:
+                # the other seeds around a run may have led to earlier documents
+                if end - start + 2 * SEED_WINDOW + 2 * SEED_WORDS >= min_words or not runs.isdisjoint(one):
                     left, other_left = max(0, start - MARGIN), max(0, other_start - MARGIN)
                     found.append({"anchors": [x for p, q in one for x in (p - left, q - other_left)],
                                   "start": left, "end": end + SEED_WORDS + MARGIN,
@@ -170,8 +183,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     matches = places.join(stored(first, "shared-seeds"), "seed").filter(F.col("id") != F.col("first.id"))
     chained = stored(
         matches.groupBy("id", F.col("first.id").alias("other_id"))
-        .agg(F.collect_list(F.struct("place", F.col("first.place").alias("other_place"))).alias("matches"))
-        .filter(F.size("matches") > 1)
+        .agg(F.collect_list(F.struct("place", F.col("first.place").alias("other_place"),
+                                     (F.col("seed").bitwiseAND(1) == 1).alias("run"))).alias("matches"))
+        .filter((F.size("matches") > 1) | F.col("matches")[0]["run"])
         .select("id", "other_id", F.explode(chain("matches")).alias("c")), "chains")
 
     words = seeded.select("id", "words")

@@ -112,6 +112,15 @@ def test_shared_passages_are_found_with_their_places(spark, rng):
     assert got[3]["similarity"] >= 0.9
 
 
+def test_passages_whose_parts_occur_earlier_are_found(spark, rng):
+    shared = sentence(rng, 60).split()
+    parts = [shared[:30], shared[30:], shared, shared]
+    texts = [" ".join([sentence(rng, 80), *part, sentence(rng, 80)]) for part in parts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r for r in passages.shared_passages(docs).collect() if (r["doc_id"], r["other_id"]) == (3, 2)]
+    assert any(abs(r["start_word"] - 80) <= 2 and abs(r["end_word"] - 140) <= 2 for r in got)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(docs).count() == 0
