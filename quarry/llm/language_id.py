@@ -1,6 +1,6 @@
 """Language identification with one bit-sliced Bloom filter for all languages.
 
-The filter is an array of bit masks, one bit for each language. An n-gram of three characters has a few
+The filter is an array of bit masks, one bit for each language, in as many integers as they need. An n-gram of three characters has a few
 places in the array; the AND of the masks at these places has the bits of every language that
 knows the n-gram, so one look-up asks all languages at once. A text's language is the one that knows most
 of its n-grams, after each count is corrected for the share of places its language would find
@@ -30,26 +30,34 @@ MIN_SHARE = 2e-6
 MIN_OF_LARGEST = 0.2
 HASHES = 3
 BITS_PER_NGRAM = 24
-MAX_LANGUAGES = 63
+MASK_BITS = 63
 WORKER_CACHE_WORDS = 500_000
 
 
 @dataclass
 class LanguageFilter:
-    """Masks of a power-of-two number of places, the languages of their bits, and each one's chance hits."""
+    """Masks of a power-of-two number of places, the languages of their bits, and each one's chance hits.
+
+    Each row of ``masks`` has the bits of ``MASK_BITS`` languages for all places.
+    """
 
     languages: list[str]
     masks: np.ndarray
     chance: np.ndarray
 
     def known(self, grams: np.ndarray) -> np.ndarray:
-        """For every n-gram, the mask of the languages that know it."""
-        found = np.full(len(grams), -1, np.int64)
-        for places in _places(grams, len(self.masks)):
-            found &= self.masks[places]
+        """For every n-gram, the masks of the languages that know it."""
+        found = np.full((len(self.masks), len(grams)), -1, np.int64)
+        for places in _places(grams, self.masks.shape[1]):
+            found &= self.masks[:, places]
         return found
 
 
+def _bits(masks: np.ndarray, language: int) -> np.ndarray:
+    """Whether each mask has the bit of a language, by its number."""
+    return (masks[language // MASK_BITS] >> (language % MASK_BITS)) & 1
+
+
 def _places(grams: np.ndarray, size: int) -> Iterator[np.ndarray]:
     mixed = grams.astype(np.uint64)
     for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)[:HASHES]:
@@ -105,28 +113,27 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     counts = stored(ngram_counts(docs, text_col, lang_col), "language-ngrams")
     totals = {row["lang"]: row["total"] for row in
               counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"a filter holds up to {MAX_LANGUAGES} languages, got {len(totals)}")
     languages = sorted(totals)
     if not languages:
-        return LanguageFilter([], np.zeros(1, np.int64), np.zeros(0))
+        return LanguageFilter([], np.zeros((1, 1), np.int64), np.zeros(0))
     total = F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(totals[lang]))])
     shares = counts.withColumn("share", F.col("n") / total[F.col("lang")]).filter(F.col("share") >= MIN_SHARE)
-    bit = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, 1 << i)])
+    number = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
     # one row per n-gram: its largest share, then the languages whose share comes near it
     grams = (
         shares.groupBy("gram").agg(F.max("share").alias("top"),
-                                   F.collect_list(F.struct("share", bit[F.col("lang")].alias("bit"))).alias("langs"))
-        .select("gram", F.aggregate("langs", F.lit(0).cast("long"), lambda mask, one: F.when(
-            one["share"] >= MIN_OF_LARGEST * F.col("top"), mask.bitwiseOR(one["bit"].cast("long")))
-            .otherwise(mask)).alias("mask"))
+                                   F.collect_list(F.struct("share", number[F.col("lang")].alias("number"))).alias("langs"))
+        .select("gram", F.transform(F.filter("langs", lambda one: one["share"] >= MIN_OF_LARGEST * F.col("top")),
+                                    lambda one: one["number"]).alias("numbers"))
         .toPandas()
     )
     size = 1 << int(np.ceil(np.log2(max(64, BITS_PER_NGRAM * len(grams)))))
-    masks = np.zeros(size, np.int64)
-    for places in _places(grams["gram"].to_numpy(), size):
-        np.bitwise_or.at(masks, places, grams["mask"].to_numpy())
-    filled = np.array([((masks >> i) & 1).mean() for i in range(len(languages))])
+    masks = np.zeros((-(-len(languages) // MASK_BITS), size), np.int64)
+    lengths = grams["numbers"].map(len).to_numpy(np.int64)
+    numbers = np.fromiter((i for own in grams["numbers"] for i in own), np.int64, lengths.sum())
+    for places in _places(np.repeat(grams["gram"].to_numpy(np.int64), lengths), size):
+        np.bitwise_or.at(masks, (numbers // MASK_BITS, places), np.int64(1) << (numbers % MASK_BITS))
+    filled = np.array([_bits(masks, i).mean() for i in range(len(languages))])
     return LanguageFilter(languages, masks, filled ** HASHES)
 
 
@@ -147,7 +154,7 @@ class _Counter:
             new = list(new)
             grams, word = _ngrams(new)
             known = self.model.known(grams)
-            columns = [np.bincount(word, (known >> i) & 1, len(new)) for i in range(len(self.model.languages))]
+            columns = [np.bincount(word, _bits(known, i), len(new)) for i in range(len(self.model.languages))]
             rows = np.stack([*columns, np.bincount(word, minlength=len(new))], axis=1).astype(np.float32)
             self.table = rows if not start else np.concatenate([self.table, rows])
             self.cache.update(zip(new, range(start, start + len(new))))

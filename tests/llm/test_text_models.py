@@ -22,6 +22,14 @@ def test_language_of_unseen_texts(spark, rng):
     assert language_id.predict(odd, language_id.train(docs.limit(0))).filter("lang_pred = 'und'").count() == len(ODD_TEXTS)
 
 
+def test_more_languages_than_one_mask_holds(spark, rng):
+    # made-up languages, each with ten letters of its own
+    rows = [(" ".join("".join(chr(0x4E00 + 10 * i + rng.randrange(10)) for _ in range(4)) for _ in range(60)), f"l{i}")
+            for i in range(130) for _ in range(2)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert language_id.predict(docs, language_id.train(docs)).filter("lang = lang_pred").count() == len(rows)
+
+
 def _features(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[k:k + 8]) for k in range(len(words) - 7))
