@@ -51,30 +51,29 @@ def _joined(left: DataFrame, key: str, right: DataFrame, how: str = "inner") ->
     return left.join(right, F.col("tree").eqNullSafe(F.col("_tree")) & F.col(key).eqNullSafe(F.col("_id")), how)
 
 
-def _with_ancestors(messages: DataFrame) -> tuple[DataFrame, int]:
-    """(tree, id, ups, total, n) and the number of rounds: ``ups`` lists the ancestors 1, 2, 4... steps up.
+def _with_ancestors(messages: DataFrame) -> DataFrame:
+    """(tree, id, ups, total, n): ``ups`` lists the ancestors 1, 2, 4... steps up, then null.
 
     ``total`` and ``n`` are the score and number of the messages from the root down to this one.
     """
     own = messages.groupBy("tree", "id").agg(F.min("parent").alias("parent"), F.avg("score").alias("score"))
     found = _joined(own, "parent", own.select("tree", "id"), "left")
-    known = stored(found.select(
+    last = stored(found.select(
         "tree", "id", F.array(F.when(F.col("parent") != F.coalesce("id", "parent"), F.col("_id"))).alias("ups"),
         F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).cast("long").alias("n")), "replies")
-    rounds, waiting = 1, known.filter(F.col("ups")[0].isNotNull()).count()
-    while waiting:
-        last = F.col("ups")[rounds - 1]
-        above = known.filter("id is not null").select(
-            "tree", "id", last.alias("next"), F.col("total").alias("more"), F.col("n").alias("m"))
-        known = stored(_joined(known.withColumn("up", last), "up", above, "left").select(
-            "tree", "id", F.array_append("ups", F.col("next")).alias("ups"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("n") + F.coalesce("m", F.lit(0))).alias("n")), "replies")
-        before, waiting = waiting, known.filter(F.col("ups")[rounds].isNotNull()).count()
-        rounds += 1
-        if waiting == before:  # depths have no gaps, so what is left goes round in circles
-            return known.filter(F.col("ups")[rounds - 1].isNull()), rounds
-    return known, rounds
+    up = F.element_at("ups", -1)
+    known, before = last.filter(up.isNull()), None
+    while True:
+        below = last.filter(up.isNotNull())  # only these have ancestors further up
+        waiting = below.count()
+        if waiting in (0, before):  # depths have no gaps, so what doesn't get less goes round in circles
+            return known
+        above = known.unionByName(below).filter("id is not null").select(
+            "tree", "id", F.col("ups").alias("next"), F.col("total").alias("more"), F.col("n").alias("m"))
+        last = stored(_joined(below.withColumn("up", up), "up", above).select(
+            "tree", "id", F.array_append("ups", F.get("next", F.size("ups") - 1)).alias("ups"),
+            (F.col("total") + F.col("more")).alias("total"), (F.col("n") + F.col("m")).alias("n")), "replies")
+        known, before = known.unionByName(last.filter(up.isNull())), waiting
 
 
 def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
@@ -86,22 +85,26 @@ def branches(messages: DataFrame, per_tree: int | None = None) -> DataFrame:
     message, with the smallest parent; one with a null id has no replies. Messages whose parents go round in
     circles are in no branch.
     """
-    known, rounds = _with_ancestors(messages)
+    known = _with_ancestors(messages)
     answered = known.select("tree", F.col("ups")[0].alias("id")).dropna(subset=["id"]).distinct()
     ends = _joined(known, "id", answered, "left_anti").select(
-        "tree", F.col("id").alias("leaf"), (F.col("total") / F.col("n")).alias("score"), F.lit(0).alias("back"), "id")
+        "tree", F.col("id").alias("leaf"), (F.col("total") / F.col("n")).alias("score"), F.lit(0).alias("back"), "id",
+        (F.size("ups") - 1).alias("steps"))
     if per_tree is not None:
         # a first choice within parts keeps a tree with very many branches out of one task
         for keys in (["tree", F.pmod(F.xxhash64("leaf"), F.lit(64))], ["tree"]):
             place = F.row_number().over(W.partitionBy(*keys).orderBy(F.desc("score"), "leaf"))
             ends = ends.withColumn("place", place).filter(F.col("place") <= per_tree).drop("place")
-    found = ends
-    ups = known.select("tree", "id", "ups")
-    for k in reversed(range(rounds - 1)):
-        steps = F.array(F.struct("back", "id"), F.struct((F.col("back") + 2 ** k).alias("back"), F.col("ups")[k].alias("id")))
-        found = _joined(found, "id", ups).select("tree", "leaf", "score", F.posexplode(steps).alias("up", "step")).filter(
-            "up = 0 or step.id is not null").select("tree", "leaf", "score", "step.back", "step.id")
-    return found
+    ends = stored(ends, "branch-ends")
+    found, ups = ends.filter("false").drop("steps"), known.select("tree", "id", "ups")
+    for k in reversed(range(ends.agg(F.max("steps")).first()[0] or 0)):
+        # a branch joins in at the largest step that it has room for
+        found = found.unionByName(ends.filter(F.col("steps") == k + 1).drop("steps"))
+        step = F.struct((F.col("back") + 2 ** k).alias("back"), F.get("ups", F.lit(k)).alias("id"))
+        found = _joined(found, "id", ups).select(
+            "tree", "leaf", "score", F.posexplode(F.array(F.struct("back", "id"), step)).alias("up", "step"),
+        ).filter("up = 0 or step.id is not null").select("tree", "leaf", "score", "step.back", "step.id")
+    return found.unionByName(ends.filter("steps = 0").drop("steps"))
 
 
 def format_branches(chosen: DataFrame, messages: DataFrame, learned_role: str = LEARNED_ROLE) -> DataFrame:
