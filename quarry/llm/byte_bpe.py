@@ -18,15 +18,18 @@ import base64
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.slices import map_slices
+
 # The pre-token split pattern that belongs to the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
+PART = pa.struct([("head", pa.string()), ("ids", pa.binary()), ("tail", pa.string())])
 
 
 def read_ranks(path: str) -> bytes:
@@ -50,7 +53,11 @@ def _codec(ranks: bytes, pattern: str):
 
 
 def _packed(encoder, text: str) -> bytes:
-    return np.array(encoder.encode_ordinary(text), dtype="<u4").tobytes()
+    return encoder.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+
+def _joined(token_bytes: list[bytes], packed: bytes) -> bytes:
+    return b"".join(map(token_bytes.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
 def _resync(pattern, zone: str, border: int) -> int | None:
@@ -105,63 +112,59 @@ def _stitch(encoder, parts) -> bytes:
 
 
 def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids",
-           pattern: str = SPLIT_PATTERN, chunk_chars: int = CHUNK_CHARS,
+           bytes_col: str | None = None, pattern: str = SPLIT_PATTERN, chunk_chars: int = CHUNK_CHARS,
            overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
     """``docs`` with ``ids_col``: the ids of each whole text as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and gives no ids. Special strings are ordinary text. Every row is
-    encoded by itself, so repeated rows and ids stay, as do all other columns; a column already named
-    ``ids_col`` is replaced. ``overlap_chars`` must be less than half of ``chunk_chars``.
+    With ``bytes_col``, that column has the bytes decoded from these ids. A null text counts as empty and gives no
+    ids. Special strings are ordinary text. Every row is encoded by itself, so repeated rows and ids stay, as do
+    all other columns; a column already named ``ids_col`` or ``bytes_col`` is replaced. ``overlap_chars``
+    must be less than half of ``chunk_chars``.
     """
     if not 0 < 2 * overlap_chars < chunk_chars:
         raise ValueError("overlap_chars must be positive and less than half of chunk_chars")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    new = {name: pa.binary() for name in (ids_col, bytes_col) if name}
+
+    def results(codec, packed: list[bytes]) -> list[pa.Array]:
+        decoded = [[_joined(codec[1], ids) for ids in packed]] if bytes_col else []
+        return [pa.array(column, pa.binary()) for column in (packed, *decoded)]
 
-    @F.pandas_udf("binary")
-    def encode_whole(texts: pd.Series) -> pd.Series:
-        encoder = _codec(shared.value, pattern)[0]
-        return pd.Series([_packed(encoder, text) for text in texts], dtype=object)
+    def encode_whole(texts: pa.Array) -> list[pa.Array]:
+        codec = _codec(shared.value, pattern)
+        return results(codec, [_packed(codec[0], text or "") for text in texts.to_pylist()])
+
+    def cut(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([[text[max(0, at - overlap_chars):at + chunk_chars + overlap_chars]
+                           for at in range(0, len(text), chunk_chars)] for text in texts.to_pylist()], pa.list_(pa.string()))]
 
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [text[max(0, at - overlap_chars):at + chunk_chars + overlap_chars]
-                                       for at in range(0, len(text), chunk_chars)])
+    def encode_chunks(chunks: pa.Array) -> list[pa.Array]:
+        codec = _codec(shared.value, pattern)
+        return [pa.array([_encode_chunk(codec, chunk["window"], chunk["number"] == 0, chunk["last"], chunk_chars, overlap_chars)
+                          for chunk in chunks.to_pylist()], PART)]
 
-    @F.pandas_udf("head string, ids binary, tail string")
-    def encode_chunk(windows: pd.Series, numbers: pd.Series, last: pd.Series) -> pd.DataFrame:
+    def stitch(texts: pa.Array) -> list[pa.Array]:
         codec = _codec(shared.value, pattern)
-        return pd.DataFrame([_encode_chunk(codec, w, n == 0, end, chunk_chars, overlap_chars)
-                             for w, n, end in zip(windows, numbers, last)], columns=["head", "ids", "tail"])
-
-    @F.pandas_udf("binary")
-    def stitch(parts: pd.Series) -> pd.Series:
-        encoder = _codec(shared.value, pattern)[0]
-        return pd.Series([_stitch(encoder, [row["part"] for row in rows]) for rows in parts], dtype=object)
-
-    docs = docs.drop(ids_col)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    columns = [F.col(f"row.`{name}`") for name in docs.columns]
-    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
-                       text.alias("text"))
-    short = (rows.filter(F.char_length("text") <= chunk_chars)
-             .select(*columns, encode_whole("text").alias(ids_col)))
+        return results(codec, [_stitch(codec[0], [row["part"] for row in rows]) for rows in texts.to_pylist()])
+
+    kept = [name for name in docs.columns if name not in new]
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    short = docs.filter(F.char_length(text) <= chunk_chars)
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in kept]).alias("row"), text.alias("text"),
+                       F.monotonically_increasing_id().alias("row_key")).filter(F.char_length("text") > chunk_chars)
+    windows = map_slices(rows, "text", ["row_key", "row"], {"windows": pa.list_(pa.string())}, cut)
     chunks = (
-        rows.withColumn("row_key", F.monotonically_increasing_id())
-        .filter(F.char_length("text") > chunk_chars)
-        .select("row_key", "row", cut("text").alias("windows"))
-        .select("row_key", "row", F.size("windows").alias("n"), F.posexplode("windows").alias("number", "window"))
+        windows.select("row_key", "row", F.size("windows").alias("n"), F.posexplode("windows").alias("number", "window"))
         # the other columns travel once, with the first chunk
-        .withColumn("row", F.when(F.col("number") == 0, F.col("row")))
+        .select("row_key", "number", F.when(F.col("number") == 0, F.col("row")).alias("row"),
+                F.struct("window", "number", (F.col("number") == F.col("n") - 1).alias("last")).alias("chunk"))
         .repartition("row_key", "number")
     )
-    long = (
-        chunks.withColumn("part", encode_chunk("window", "number", F.col("number") == F.col("n") - 1))
-        .groupBy("row_key")
-        .agg(F.first("row", ignorenulls=True).alias("row"),
-             F.sort_array(F.collect_list(F.struct("number", "part"))).alias("parts"))
-        .select(*columns, stitch("parts").alias(ids_col))
-    )
-    return short.unionByName(long)
+    parts = map_slices(chunks, "chunk", ["row_key", "number", "row"], {"part": PART}, encode_chunks)
+    joined = parts.groupBy("row_key").agg(F.first("row", ignorenulls=True).alias("row"),
+                                          F.sort_array(F.collect_list(F.struct("number", "part"))).alias("parts"))
+    long = map_slices(joined, "parts", ["row"], new, stitch).select("row.*", *new)
+    return map_slices(short, text_col, kept, new, encode_whole).unionByName(long)
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded",
@@ -169,11 +172,8 @@ def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_c
     """``encoded`` with ``bytes_col``: the raw bytes of the ids, joined in order. Null ids stay null."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def join_bytes(ids: pd.Series) -> pd.Series:
+    def join_bytes(ids: pa.Array) -> list[pa.Array]:
         token_bytes = _codec(shared.value, pattern)[1]
-        return pd.Series([None if packed is None else
-                          b"".join(map(token_bytes.__getitem__, np.frombuffer(packed, "<u4").tolist()))
-                          for packed in ids], dtype=object)
+        return [pa.array([None if packed is None else _joined(token_bytes, packed) for packed in ids.to_pylist()], pa.binary())]
 
-    return encoded.withColumn(bytes_col, join_bytes(ids_col))
+    return map_slices(encoded, ids_col, encoded.columns, {bytes_col: pa.binary()}, join_bytes)

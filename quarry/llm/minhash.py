@@ -296,13 +296,13 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             .filter(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b"))
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
+def without_near_duplicates(docs: DataFrame, text_col: str = "text", words: int = SHINGLE_WORDS,
+                            percent: int = MIN_PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the first one read.
 
-    Of rows that share an id, one stays. Rows with a null id and texts without words all stay.
+    Rows are told apart by their place in ``docs``, which must read the same each time, as a stored table does; ids
+    may repeat or be null. Null, empty and blank texts all stay, and so do all columns.
     """
-    groups = near_duplicates(docs, id_col, text_col, words, percent)
-    kept = groups.filter(F.col("kept") & F.col(id_col).isNotNull()).select(id_col).distinct()
-    known = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return known.unionByName(docs.filter(F.col(id_col).isNull()))
+    numbered = docs.withColumn("_row_no", F.monotonically_increasing_id())
+    kept = near_duplicates(numbered, "_row_no", text_col, words, percent).filter("kept").select("_row_no")
+    return numbered.join(kept, "_row_no", "left_semi").drop("_row_no")

@@ -120,21 +120,21 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1,
             .select(*key_cols, "size", "source_size", "target", "start", "pass", "slot", "from_word", "to_word"))
 
 
-def mixed_documents(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), id_col: str = "doc_id",
+def mixed_documents(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2),
                     source_col: str = "source", text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """The documents of the mix with the columns of ``docs``, in the order of their first slots.
 
     A document taken twice has two rows, one taken not at all has none. Where a source's last block
-    ends inside a document, its text is cut there, with its words joined by blanks. Ids must be unique;
-    of rows that share one, a null id included, one is used.
+    ends inside a document, its text is cut after the last word taken. Rows are told apart by their place in
+    ``docs``, which must read the same each time, as a stored table does; ids may repeat or be null.
     """
-    docs = docs.dropDuplicates([id_col])
-    pieces = mix(docs, share, weights, (id_col,), source_col, text_col, block_words).filter(F.col("slot").isNotNull())
-    copies = (pieces.groupBy(F.col(id_col).alias("_id"), "pass")
+    numbered = docs.withColumn("_row_no", F.monotonically_increasing_id())
+    pieces = mix(numbered, share, weights, ("_row_no",), source_col, text_col, block_words).filter(F.col("slot").isNotNull())
+    copies = (pieces.groupBy("_row_no", "pass")
               .agg(F.min("slot").alias("_slot"), F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"),
-                   F.first("size").alias("_size")).filter("_taken > 0"))
-    words = F.regexp_extract_all(F.col(text_col), F.lit(r"([^\x20\x09-\x0D]+)"))
-    cut = F.array_join(F.slice(words, 1, F.col("_taken").cast("int")), " ")
-    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
+                   F.first("size").alias("_size")).filter("_taken > 0").drop("pass"))
+    words = F.regexp_extract_all(F.col(text_col), F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"))
+    cut = F.array_join(F.slice(words, 1, F.col("_taken").cast("int")), "")
+    return (numbered.join(copies, "_row_no")
             .withColumn(text_col, F.when(F.col("_taken") < F.col("_size"), cut).otherwise(F.col(text_col)))
-            .repartitionByRange("_slot").sortWithinPartitions("_slot").select(*docs.columns))
+            .repartitionByRange("_slot").sortWithinPartitions("_slot").select(*[F.col(f"`{name}`") for name in docs.columns]))

@@ -20,8 +20,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
 
 from quarry.llm.slices import lists, map_slices
 
@@ -215,5 +213,5 @@ def periodic_runs(docs: DataFrame, text_col: str = "text", keep_cols: list[str]
         return [lists(values, map(len, runs)), pa.array(map(_strongest, runs), pa.int32()),
                 pa.array(collapsed, pa.binary()).cast(pa.string())]
 
-    new = T.StructType().add("runs", from_arrow_type(pa.list_(RUN))).add("strongest", "integer").add("collapsed", "string")
+    new = {"runs": pa.list_(RUN), "strongest": pa.int32(), "collapsed": pa.string()}
     return map_slices(docs, text_col, docs.columns if keep_cols is None else keep_cols, new, search)

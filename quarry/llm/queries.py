@@ -40,8 +40,7 @@ def document_byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Byte-level BPE ids of every document and the text decoded from them, as counts and digests."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(
+    return byte_bpe.encode(docs, ranks, bytes_col="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

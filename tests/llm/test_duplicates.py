@@ -121,6 +121,24 @@ def test_passages_whose_parts_occur_earlier_are_found(spark, rng):
     assert any(abs(r["start_word"] - 80) <= 2 and abs(r["end_word"] - 140) <= 2 for r in got)
 
 
+def test_edited_passages_of_sixty_words_are_found(spark, rng):
+    shared = [sentence(rng, 60) for _ in range(120)]
+    texts = [" ".join([sentence(rng, 60), text, sentence(rng, 60)]) for text in shared]
+    texts += [" ".join([sentence(rng, 60), _edited(rng, text, 6), sentence(rng, 60)]) for text in shared]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r["doc_id"], r["other_id"]) for r in passages.shared_passages(docs).collect()
+           if r["start_word"] < 70 and r["end_word"] > 110}
+    assert sum((i + 120, i) in got for i in range(120)) >= 0.95 * 120
+
+
+def test_a_passage_that_a_document_holds_twice(spark, rng):
+    shared = sentence(rng, 80)
+    texts = [sentence(rng, 50) + " " + shared, " ".join([shared, sentence(rng, 100), shared, sentence(rng, 30)])]
+    docs = spark.createDataFrame([*enumerate(texts), (1, sentence(rng, 300))], "doc_id long, text string")
+    got = sorted((r["start_word"], r["end_word"]) for r in passages.shared_passages(docs).collect())
+    assert np.abs(np.array(got) - [(0, 80), (180, 260)]).max() <= 2
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(docs).count() == 0
