@@ -2,6 +2,10 @@
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, data_dir) and works on every document that the
 step before it kept. :func:`run` applies them to the ``documents`` table and stores each result.
+
+``docs`` needs the columns doc_id, text, lang, source and n_chars; others pass through unchanged, whatever their
+names. Every row is a document of its own, even where ids repeat or are null. Null and empty texts fail
+the quality rules; the later steps let them pass, except that a mix has no use for them.
 """
 
 from __future__ import annotations
@@ -16,33 +20,46 @@ from quarry.llm.storage import stored
 from quarry.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that operators read beside all others in one, so that no result of theirs replaces a column."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    return docs.select("text", "lang", "source", F.struct(*others).alias("_others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return packed.select("_others.*", "text").select(*[F.col(f"`{name}`") for name in docs.columns])
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with the lengths of changed texts."""
+    return docs.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or lie outside their language's perplexities."""
-    return perplexity.judge(docs).filter("kept").select(*docs.columns)
+    return _unpacked(perplexity.judge(_packed(docs), keep_cols=["text", "_others"]).filter("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles agree to 80% or more."""
-    return minhash.without_near_duplicates(docs)
+    return _unpacked(minhash.without_near_duplicates(_packed(docs)), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace e-mail and IP addresses, card and phone numbers and secrets by their kinds."""
-    masked = pii.mask(pii.find(docs, pii.train(docs)))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return _measured(_unpacked(pii.mask(pii.find(_packed(docs), pii.train(docs))), docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents so that each source supplies its target share, repeating small sources once."""
-    mixed = mixing.mixed_documents(docs)
-    return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return _measured(_unpacked(mixing.mixed_documents(_packed(docs)), docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The byte-level BPE ids of every document, and whether they decode to its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(
+    return byte_bpe.encode(docs, ranks, bytes_col="decoded").select(
         "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
