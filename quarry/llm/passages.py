@@ -157,8 +157,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         result = []
         for own, other in zip(np.split(places, ends), np.split(others, ends)):
             result.append([])
+            covered = np.zeros(own.max(initial=0) + SEED_WORDS, bool)
             for one in chains(list(zip(own.tolist(), other.tolist()))):
                 (start, other_start), (end, other_end) = one[0], one[-1]
+                stretch = covered[start:end + SEED_WORDS]
+                if stretch.all():  # a better chain of the same two documents has these words
+                    continue
+                stretch[:] = True
                 left, other_left = max(0, start - MARGIN), max(0, other_start - MARGIN)
                 result[-1].append({"anchors": [x for p, q in one for x in (p - left, q - other_left)],
                                    "start": left, "end": end + SEED_WORDS + MARGIN,
