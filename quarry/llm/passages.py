@@ -184,8 +184,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     seeded = stored(map_slices(texts, "text", ["id"], {
         "words": pa.binary(), "place": pa.list_(pa.int32()), "seed": pa.list_(pa.int64())}, read), "seeds")
     places = seeded.select("id", F.inline(F.arrays_zip("place", "seed")))
-    first = (places.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last"))
-             .filter(F.col("first.id") < F.col("last")).select("seed", "first"))
+    first = (places.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").select("seed", "first"))
     matches = places.join(stored(first, "shared-seeds"), "seed").filter(F.col("id") != F.col("first.id"))
     paired = matches.groupBy("id", F.col("first.id").alias("other_id")).agg(
         F.collect_list(F.struct("place", F.col("first.place").alias("other_place"))).alias("matches"))
@@ -196,9 +196,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def cut(start: str, end: str):
         return F.substring("words", F.col(start) * 2 + 1, (F.col(end) - F.col(start)) * 2)
 
-    own = chained.join(words, "id").select("id", "other_id", "c", cut("c.start", "c.end").alias("own"))
-    both = own.join(words.withColumnRenamed("id", "other_id"), "other_id").select(
-        "id", "other_id", "c", F.struct("own", cut("c.other_start", "c.other_end").alias("other"), "c.anchors").alias("pair"))
+    # both joins read the words by the same key, so Spark shuffles them once
+    own = chained.alias("x").join(words.alias("w"), F.col("x.id") == F.col("w.id")).select(
+        "x.*", cut("c.start", "c.end").alias("own"))
+    both = own.alias("x").join(words.alias("w"), F.col("other_id") == F.col("w.id")).select(
+        "x.id", "other_id", "c", F.struct("own", cut("c.other_start", "c.other_end").alias("other"), "c.anchors").alias("pair"))
     ends = {name: pa.int32() for name in ("start", "end", "other_start", "other_end", "equal")}
     found = map_slices(both, "pair", ["id", "other_id", "c"], ends, aligned).select(
         "id", "other_id", "c", F.struct(*ends).alias("a"))

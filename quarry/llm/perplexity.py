@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.slices import SLICE_BYTES
 from quarry.llm.storage import stored
 from quarry.llm.words import mixed, word_hashes
 
@@ -28,6 +30,7 @@ ORDER = 4
 # ever holds more than 1 / MIN_SHARE entries.
 MIN_SHARE = 5e-7
 WORKER_CACHE_WORDS = 500_000
+COUNTED_WORDS = 50_000
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -63,7 +66,14 @@ def _keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys, ended - ~inside[at]
 
 
-def _count_ngrams(words: Counter) -> pd.DataFrame:
+def _count_ngrams(words: Counter) -> Iterator[pd.DataFrame]:
+    """The n-grams of ``COUNTED_WORDS`` words at a time, as their arrays take far more room than the words."""
+    rest = iter(words.items())
+    while some := dict(islice(rest, COUNTED_WORDS)):
+        yield _count_some(some)
+
+
+def _count_some(words: dict[bytes, int]) -> pd.DataFrame:
     keys, word = _keys(list(words))
     weights = np.fromiter(words.values(), np.int64, len(words))[word]
     order = np.argsort(keys)
@@ -81,10 +91,10 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             for text in batch["text"]:
                 words.update(text.encode("utf-8", "replace").split())
                 if len(words) > WORKER_CACHE_WORDS:
-                    yield _count_ngrams(words)
+                    yield from _count_ngrams(words)
                     words = Counter()
         if words:
-            yield _count_ngrams(words)
+            yield from _count_ngrams(words)
 
     texts = docs.select(F.col(text_col).alias("text")).dropna()
     return texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -255,7 +265,7 @@ def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], text_col: str =
         scorer = _Scorer(shared.value)
         for texts in batches:
             raw = [text.encode("utf-8", "replace") for text in texts]
-            cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, raw)]) // 4_000_000)).tolist()
+            cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, raw)]) // SLICE_BYTES)).tolist()
             parts = [scorer.features(raw[a:b]) for a, b in zip([0, *cuts], [*cuts, len(raw)]) if b > a]
             yield pd.concat(parts, ignore_index=True) if parts else scorer.features([])
 

@@ -42,7 +42,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, np.concatenate(([0], text_ends))))
 
 
-def batches(texts: list[bytes], size: int = 4_000_000):
+def batches(texts: list[bytes], size: int = 1_000_000):
     """The texts in runs of about ``size`` bytes, so that working arrays stay small."""
     run, total = [], 0
     for text in texts:
