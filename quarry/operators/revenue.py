@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import ratio
-from quarry.functions.stats import t_cdf
+from quarry.operators.experiments import student_ttest
 
 DEPOSIT_EVENTS = ("first_deposit", "second_deposit")
 
@@ -57,44 +57,41 @@ def arppu(log: DataFrame, arm: str = "group", user: str = "user_id", amount: str
     return per.select(F.col(arm).alias("arm"), "payers", "arppu")
 
 
-def _daily_user_deltas(log: DataFrame, arm: str, user: str, amount: str, time: str) -> DataFrame:
-    """Per arm and day: new users, and the change in the sum and sum of squares of running totals.
+def _spans(log: DataFrame, arm: str, user: str, amount: str, time: str) -> DataFrame:
+    """Moments of users' running totals, for users of one arm whose total holds over the same days.
 
-    A user's running total ``c`` moves from ``c0`` to ``c`` on each of their active days; the day
-    adds ``c - c0`` to the arm's sum, ``c^2 - c0^2`` to its sum of squares and 1 to its user count
-    on the user's first day. Summing these by day and accumulating gives the moments of all users'
-    totals to date without rescanning the log per date.
+    A running total set on one active day holds until the user's next one. Columns: the arm, ``_from``, ``_until``
+    (NULL if it holds to the end), ``_n``, ``_sum``, ``_mean``, ``_m2`` (the squared deviations from the mean),
+    ``_low`` and ``_high``. There are at most as many rows as pairs of days.
     """
-    daily = log.groupBy(arm, user, F.to_date(time).alias("event_date")).agg(
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("_day"))
-    w = Window.partitionBy(arm, user).orderBy("event_date")
-    daily = daily.withColumn("_c", F.sum("_day").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    daily = daily.withColumn("_c0", F.coalesce(F.lag("_c").over(w), F.lit(0.0))) \
-                 .withColumn("_new", F.when(F.row_number().over(w) == 1, F.lit(1)).otherwise(F.lit(0)))
-    return daily.groupBy(arm, "event_date").agg(
-        F.sum("_new").cast("long").alias("_dn"), F.sum(F.col("_c") - F.col("_c0")).alias("_ds"),
-        F.sum(F.col("_c") * F.col("_c") - F.col("_c0") * F.col("_c0")).alias("_dq"))
+    daily = log.groupBy(arm, user, F.to_date(time).alias("_from")).agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("_day"))
+    days = Window.partitionBy(arm, user).orderBy("_from")
+    running = F.sum("_day").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (daily.select(arm, "_from", F.lead("_from").over(days).alias("_until"), running.alias("_c"))
+            .groupBy(arm, "_from", "_until").agg(
+                F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_sum"), F.avg("_c").alias("_mean"),
+                (F.var_pop("_c") * F.count(F.lit(1))).alias("_m2"), F.min("_c").alias("_low"), F.max("_c").alias("_high")))
 
 
-def _date_arm_spine(log: DataFrame, arm: str, time: str) -> DataFrame:
-    """Every observed date paired with every arm already active on it.
+def cumulative_moments(log: DataFrame, arm: str = "group", user: str = "user_id", amount: str = "amount",
+                       time: str = "event_ts") -> DataFrame:
+    """Per observed date and active arm: ``users`` to date, their ``revenue``, and mean and variance of their totals.
 
-    Both inputs are aggregates (one row per date, one per arm), so the inequality join is tiny.
+    The log is read once, not once per date. Each date merges the moments of all spans that hold on it, centred on
+    their own means, so large totals that differ little keep their variance to the last digit.
     """
     dates = log.select(F.to_date(time).alias("event_date")).distinct()
-    starts = log.groupBy(arm).agg(F.min(F.to_date(time)).alias("_start"))
-    return dates.join(F.broadcast(starts), F.col("event_date") >= F.col("_start"), "inner").select("event_date", arm)
-
-
-def cumulative_moments(log: DataFrame, arm: str = "group", user: str = "user_id", amount: str = "amount",
-                       time: str = "event_ts") -> DataFrame:
-    """Per observed date and active arm: users to date and the sum and sum of squares of their totals."""
-    deltas = _daily_user_deltas(log, arm, user, amount, time)
-    spine = _date_arm_spine(log, arm, time)
-    joined = spine.join(deltas, [arm, "event_date"], "left").fillna(0, subset=["_dn"]).fillna(0.0, subset=["_ds", "_dq"])
-    w = Window.partitionBy(arm).orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select("event_date", arm, F.sum("_dn").over(w).alias("users"),
-                         F.sum("_ds").over(w).alias("revenue"), F.sum("_dq").over(w).alias("_sq"))
+    # both sides are small aggregates, whatever the number of users
+    held = (F.col("event_date") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("event_date") < F.col("_until")))
+    spans = dates.join(F.broadcast(_spans(log, arm, user, amount, time)), held)
+    own = Window.partitionBy("event_date", arm)
+    apart = F.col("_mean") - F.sum("_sum").over(own) / F.sum("_n").over(own)
+    merged = spans.withColumn("_m2", F.col("_m2") + F.col("_n") * apart * apart).groupBy("event_date", arm).agg(
+        F.sum("_n").alias("users"), F.sum("_sum").alias("revenue"), F.sum("_m2").alias("_m2"),
+        (F.min("_low") == F.max("_high")).alias("_equal"))
+    spread = F.when(F.col("_equal"), F.lit(0.0)).otherwise(F.col("_m2"))
+    return merged.select("event_date", arm, "users", "revenue", (F.col("revenue") / F.col("users")).alias("mean"),
+                         F.when(F.col("users") > 1, spread / (F.col("users") - 1)).alias("variance"))
 
 
 def cumulative_arpu(log: DataFrame, arm: str = "group", user: str = "user_id", amount: str = "amount",
@@ -105,37 +102,15 @@ def cumulative_arpu(log: DataFrame, arm: str = "group", user: str = "user_id", a
                     ratio("revenue", "users").alias("arpu"))
 
 
-def _spread(squares: str, n, mean):
-    """Sum of squared deviations from the mean; 0 where only rounding errors of the sums are left."""
-    left = F.col(squares) - n * mean * mean
-    return F.when(left > F.col(squares) * 1e-12, left).otherwise(F.lit(0.0))
-
-
 def cumulative_ttest(log: DataFrame, arm: str = "group", user: str = "user_id", amount: str = "amount",
                      time: str = "event_ts", control: str = "control", treatment: str = "test") -> DataFrame:
     """Pooled t-test of control against test per-user totals to date, lower tail, for every date.
 
     ``t`` and ``p_value`` are NULL when an arm has no users yet, ``df < 1`` or the standard error is 0.
     """
-    m = cumulative_moments(log, arm, user, amount, time)
-    dates = log.select(F.to_date(time).alias("event_date")).distinct()
-    wide = m.groupBy("event_date").agg(*[
-        F.max(F.when(F.col(arm) == F.lit(label), F.col(c))).alias(f"{c}_{tag}")
-        for tag, label in (("a", control), ("b", treatment)) for c in ("users", "revenue", "_sq")])
-    wide = dates.join(wide, "event_date", "left")
-    na = F.coalesce(F.col("users_a"), F.lit(0)).cast("double")
-    nb = F.coalesce(F.col("users_b"), F.lit(0)).cast("double")
-    ma, mb = F.col("revenue_a") / na, F.col("revenue_b") / nb
-    va = _spread("_sq_a", na, ma) / (na - 1)
-    vb = _spread("_sq_b", nb, mb) / (nb - 1)
-    dof = na + nb - F.lit(2.0)
-    va0 = F.when(na > 1, F.greatest(va, F.lit(0.0))).otherwise(F.lit(0.0))
-    vb0 = F.when(nb > 1, F.greatest(vb, F.lit(0.0))).otherwise(F.lit(0.0))
-    pooled = ((na - 1) * va0 + (nb - 1) * vb0) / dof
-    se = F.sqrt(pooled * (F.lit(1.0) / na + F.lit(1.0) / nb))
-    ok = (na > 0) & (nb > 0) & (dof >= 1) & (se > 0)
-    t = F.when(ok, (ma - mb) / se)
-    out = wide.select("event_date", na.cast("long").alias("n_a"), nb.cast("long").alias("n_b"), t.alias("t"),
-                      dof.alias("_df"))
-    return out.select("event_date", "n_a", "n_b", "t", F.when(F.col("t").isNotNull(),
-                                                              t_cdf("t", "_df")).alias("p_value"))
+    columns = {"users": "n", "mean": "mean", "variance": "var"}
+    wide = cumulative_moments(log, arm, user, amount, time).groupBy("event_date").agg(*[
+        F.max(F.when(F.col(arm) == F.lit(label), F.col(column))).alias(f"{name}_{tag}")
+        for tag, label in (("a", control), ("b", treatment)) for column, name in columns.items()])
+    tested = student_ttest(wide.fillna(0, subset=["n_a", "n_b"]), alternative="less")
+    return tested.select("event_date", "n_a", "n_b", "t", "p_value")

@@ -7,6 +7,7 @@ The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` data sets
 from __future__ import annotations
 
 import os
+import random
 import sys
 import tempfile
 from pathlib import Path
@@ -47,3 +48,8 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return f"{data_root}/odd"
+
+
+@pytest.fixture
+def rng() -> random.Random:
+    return random.Random(7)
