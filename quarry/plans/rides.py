@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import rides
 from quarry.plans.common import load
-from quarry.session import job_folder
+from quarry.session import job_folder, single_row
+from quarry.sources.ledger import day_counts, process_new_days, require_every_day
 from quarry.sources.sinks import overwrite_partitions, require_input
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming.trip_mart import merge_batch, merge_state, read_mart
@@ -19,10 +22,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the lasting table of current rides and return it: one row per ride."""
-    state_path = f"{job_folder(spark, 'ride_state', data_dir)}/state"
-    merge_state(spark, _feed(spark, data_dir), state_path)
-    return spark.read.schema(SCHEMAS["rides"]).parquet(state_path).select(*rides.RIDE_COLUMNS)
+    """Merge new days of the feed into the lasting table of current rides and return it: one row per ride."""
+    root = job_folder(spark, "ride_state", data_dir)
+    process_new_days(spark, _feed(spark, data_dir), "updated_ts", f"{root}/days",
+                     lambda changes: merge_state(spark, changes, f"{root}/state"))
+    return spark.read.schema(SCHEMAS["rides"]).parquet(f"{root}/state").select(*rides.RIDE_COLUMNS)
 
 
 def refresh_trip_mart(spark: SparkSession, current: DataFrame, mart_path: str, day: str | None = None,
@@ -53,17 +57,28 @@ def register_mart(spark: SparkSession, table_name: str, mart_path: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {table_name}")
 
 
+def update_trip_mart(spark: SparkSession, feed: DataFrame, root: str, until: datetime.date | None = None) -> list:
+    """Fold the days of the feed that are new into the mart below ``root`` and return them.
+
+    Stops if no change has arrived for one of the days on which rides were ordered, up to ``until`` if it is given.
+    Only new days are read in full, and only the order dates they touch are replaced in state and mart.
+    """
+    ordered = single_row(feed.agg(F.min(F.to_date("order_ts")).alias("first"), F.max(F.to_date("order_ts")).alias("last")))
+    if ordered["first"] is None:
+        raise RuntimeError("input not ready: no ride with an order time")
+    counts = day_counts(feed, "updated_ts")
+    require_every_day(counts, ordered["first"], until or ordered["last"], "ride changes")
+    return process_new_days(spark, feed, "updated_ts", f"{root}/days",
+                            lambda changes: merge_batch(spark, changes, f"{root}/state", f"{root}/mart"), counts)
+
+
 def daily_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the lasting trip mart up to date with the ride feed and return it.
+    """Bring the lasting trip mart up to date with the ride feed and return it; see :func:`update_trip_mart`.
 
-    Stops if no ride has arrived. The feed is merged into the current state, and only the order dates it
-    touches are replaced in state and mart, so a rerun gives the same table. SQL clients find the mart as
-    ``trip_mart_<key>``, with a key for each input folder.
+    SQL clients find the mart as ``trip_mart_<key>``, with a key for each input folder.
     """
-    feed = _feed(spark, data_dir)
-    require_input(spark, feed, F.col("order_ts").isNotNull(), "no ride with an order time")
     root = job_folder(spark, "trip_mart", data_dir)
-    merge_batch(spark, feed, f"{root}/state", f"{root}/mart")
+    update_trip_mart(spark, _feed(spark, data_dir), root)
     register_mart(spark, f"trip_mart_{root.rpartition('-')[2]}", f"{root}/mart")
     return read_mart(spark, f"{root}/mart")
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
 from quarry.operators import rides
 from quarry.plans import rides as ride_jobs
+from quarry.sources.ledger import process_new_days
 from quarry.sources.sinks import overwrite_partitions
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import new_users, trip_mart
@@ -106,3 +109,53 @@ def test_daily_refresh_replaces_only_its_day(spark, sf001):
         raise AssertionError("refresh without input should stop")
     except RuntimeError:
         pass
+
+
+def _files(folder):
+    return {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_trip_mart_processes_only_new_days(spark, sf001):
+    work = tempfile.mkdtemp(prefix="quarry-days-")
+    feed = spark.read.schema(SCHEMAS["rides"]).parquet(f"{sf001}/rides.parquet")
+    early = feed.where(F.col("updated_ts") < F.lit("2025-09-15").cast("date"))
+    assert len(ride_jobs.update_trip_mart(spark, early, work)) == 14
+    before = _files(work)
+    assert ride_jobs.update_trip_mart(spark, early, work) == []
+    assert _files(work) == before
+    # one more day touches its own order date and those of rides that end late
+    day = datetime.date(2025, 9, 15)
+    more = feed.where(F.col("updated_ts") < F.lit("2025-09-16").cast("date"))
+    assert ride_jobs.update_trip_mart(spark, more, work) == [day]
+    touched = {row[0] for row in more.where(F.to_date("updated_ts") == F.lit(day)).select(F.to_date("order_ts")).distinct().collect()}
+    rewritten = {path.split("order_date=")[1][:10] for path in set(_files(f"{work}/mart")) - set(before)}
+    assert rewritten == set(map(str, touched)) and len(rewritten) < 15
+    ride_jobs.update_trip_mart(spark, feed, work)
+    expected = rides.daily_trip_mart(rides.latest_change(feed)).select(*trip_mart.MART_COLUMNS)
+    assert_same_rows(rows_of(trip_mart.read_mart(spark, f"{work}/mart").toPandas()), rows_of(expected.toPandas()))
+
+
+def test_a_missing_day_stops_the_trip_mart(spark, sf001):
+    work = tempfile.mkdtemp(prefix="quarry-gap-")
+    feed = spark.read.schema(SCHEMAS["rides"]).parquet(f"{sf001}/rides.parquet")
+    gap = feed.where(F.to_date("updated_ts") != F.lit("2025-09-10").cast("date"))
+    with pytest.raises(RuntimeError, match="2025-09-10"):
+        ride_jobs.update_trip_mart(spark, gap, work)
+    with pytest.raises(RuntimeError, match="2025-10-09"):
+        ride_jobs.update_trip_mart(spark, feed, work, until=datetime.date(2025, 10, 9))
+    assert _files(work) == {}
+
+
+def test_a_stopped_run_is_done_again(spark, sf001):
+    ledger = tempfile.mkdtemp(prefix="quarry-ledger-") + "/days"
+    feed = spark.read.schema(SCHEMAS["rides"]).parquet(f"{sf001}/rides.parquet")
+
+    def stop(changes):
+        raise OSError("executor lost")
+
+    with pytest.raises(OSError):
+        process_new_days(spark, feed, "updated_ts", ledger, stop)
+    seen = []
+    odd = feed.unionByName(feed.limit(3).withColumn("updated_ts", F.lit(None).cast("timestamp_ntz")))
+    process_new_days(spark, odd, "updated_ts", ledger, lambda changes: seen.append(changes.count()))
+    assert seen == [odd.count()]
