@@ -5,10 +5,9 @@ from quarry.functions.expressions import (
     month_name, add_days_rounded, null_safe_join_condition, RUSSIAN_MONTHS,
 )
 from quarry.functions.stats import normal_cdf, normal_sf, t_cdf, t_sf, chi2_sf_1df
-from quarry.functions.hashing import unit_uniform
 
 __all__ = [
     "ratio", "integer_percent", "round_half_up", "round_half_even", "case_label", "bucket_ranges",
     "month_name", "add_days_rounded", "null_safe_join_condition", "RUSSIAN_MONTHS",
-    "normal_cdf", "normal_sf", "t_cdf", "t_sf", "chi2_sf_1df", "unit_uniform",
+    "normal_cdf", "normal_sf", "t_cdf", "t_sf", "chi2_sf_1df",
 ]

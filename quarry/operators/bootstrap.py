@@ -1,48 +1,33 @@
 """A reproducible, distributed bootstrap of quantile differences between two arms.
 
-Each replicate resamples every arm's ``n`` users ``n`` times with replacement. Every draw is a
-function of a hash of ``(seed, replicate, arm, draw number)``, so a rerun or a retried task draws
-the same resamples; draws are generated and counted in parallel, one batch per user row. Weighted quantiles are exact: each replicate's quantile is bracketed by the
-arm's own quantiles widened by several bootstrap standard errors, so only a narrow band of values
-is ordered per replicate, and a missed bracket falls back to the whole range.
+Each replicate resamples every arm's ``n`` users ``n`` times with replacement and takes quantiles of the result. A
+quantile depends on one or two order statistics alone, and which user supplies them can be drawn directly:
+the k-th smallest of ``n`` uniform draws is a ratio of gamma variables, and times ``n`` it is that user's rank. All
+ranks of a replicate are drawn together, so they are related as in a real resample. The users are then sorted once and
+the drawn ranks looked up, whatever the number of replicates; no draw of a single user is ever made.
+
+Every replicate has a random stream of its own, seeded by (seed, replicate, arm), so a rerun, a retried task or another
+partitioning gives the same replicates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import unit_uniform
-from quarry.operators.quantiles import exact_quantiles, weighted_quantiles
-from quarry.session import work_root
+from quarry.operators.quantiles import exact_quantiles
+from quarry.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
-_GRID = 1000
-_SPREAD_SE = 8.0
 
 
-def _arm_brackets(totals: DataFrame, arm: str, probs: Sequence[float], accuracy: int = 20_000) -> DataFrame:
-    """Per arm and quantile index: a value range that holds the replicate quantile with near certainty.
-
-    A sketch of the arm's totals on a grid of probabilities gives values at ``p -/+ m`` with
-    ``m = 8 / sqrt(n)`` plus the sketch's rank error; small arms use their whole range.
-    """
-    grid = [i / _GRID for i in range(_GRID + 1)]
-    sk = totals.groupBy(arm).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("total", grid, accuracy).alias("_g"))
-    rows = []
-    for i, p in enumerate(probs):
-        m = F.lit(_SPREAD_SE) / F.sqrt(F.col("_n").cast("double")) + F.lit(3.0 / accuracy)
-        lo_idx = F.floor((F.lit(p) - m) * F.lit(_GRID)).cast("int")
-        hi_idx = F.ceil((F.lit(p) + m) * F.lit(_GRID)).cast("int")
-        lo = F.when(lo_idx <= 0, F.lit(float("-inf"))).otherwise(F.element_at("_g", lo_idx + 1))
-        hi = F.when(hi_idx >= _GRID, F.lit(float("inf"))).otherwise(F.element_at("_g", hi_idx + 1))
-        rows.append(F.struct(F.lit(i).alias("_q"), lo.alias("_lo"), hi.alias("_hi")))
-    return sk.select(arm, F.inline(F.array(*rows)))
-
-
-def index_within(df: DataFrame, key: str, order: str) -> DataFrame:
+def index_within(df: DataFrame, key: str, *order: str) -> DataFrame:
     """Number the rows of each ``key`` group 0..n-1 in ``order``, and add the group size ``_n``.
 
     The rows are range-partitioned by (key, order), so a large group spans many tasks and the
@@ -51,39 +36,48 @@ def index_within(df: DataFrame, key: str, order: str) -> DataFrame:
     per group. The numbering is the rank by ``order``, whatever the input's partitioning, and the
     result is checkpointed so that every later use sees the same numbers.
     """
-    tagged = df.repartitionByRange(key, order).withColumn("_pid", F.spark_partition_id())
-    within = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_pid").orderBy(order)) - 1)
+    tagged = df.repartitionByRange(key, *order).withColumn("_pid", F.spark_partition_id())
+    within = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_pid").orderBy(*order)) - 1)
     sizes = within.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(key, "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
                            F.sum("_c").over(Window.partitionBy(key)).alias("_n"))
     numbered = within.join(F.broadcast(offsets), [key, "_pid"], "inner") \
         .withColumn("_idx", (F.col("_off") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_off")
-    work_root(df.sparkSession)
-    return numbered.checkpoint(eager=True)
+    return materialize(numbered)
+
+
+def draw_ranks(n: int, order_statistics: Sequence[int], rng: np.random.Generator) -> np.ndarray:
+    """The ranks (0..n-1) of the users that are the given order statistics (1..n, rising) of one resample.
+
+    The gaps between order statistics of uniform draws behave like gamma variables over their sum.
+    """
+    gaps = rng.gamma(np.diff([0, *order_statistics, n + 1]))
+    reached = np.cumsum(gaps)
+    return np.minimum(reached[:-1] / reached[-1] * n, n - 1).astype(np.int64)
 
 
-def resample_weights(totals: DataFrame, arm: str = "arm", user: str = "user_id", replicates: int = 1000,
-                     seed: int = 42) -> DataFrame:
-    """Per replicate, arm and user: how often the user is drawn when the arm's ``n`` users are
-    resampled ``n`` times with replacement. Users drawn zero times are omitted.
+def resampled_ranks(sizes: DataFrame, arm: str, probs: Sequence[float], replicates: int, seed: int) -> DataFrame:
+    """(replicate, arm, quantile, low, high, part): the ranks between which each replicate's quantile lies.
 
-    Draw ``j`` of replicate ``r`` picks user number ``floor(u * n)`` of the arm, with ``u`` hashed
-    from ``(seed, r, arm, j)``. Each user row emits the draws of its own number ``j``, so the
-    ``n * replicates`` draws are generated and counted in parallel, and shuffled once.
-    Output: ``replicate, arm, user, _x`` (the user's total) and ``_w`` (the draw count).
+    ``sizes`` has each arm's number of users as ``_n``. The quantile interpolates at rank ``p(n-1)``: it is
+    the value at rank ``low`` plus ``part`` of the way to that at ``high``.
     """
-    indexed = index_within(totals.select(arm, user, F.col("total").cast("double").alias("_x")), arm, user)
-    draws = indexed.select(arm, "_n", "_idx", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = unit_uniform(F.lit(seed), F.col("replicate"), F.col(arm).cast("string"), F.col("_idx"))
-    picks = draws.select("replicate", arm, F.floor(u * F.col("_n")).cast("long").alias("_idx"))
-    # One shuffle of the draws by the drawn user serves both the count and the join back to the users.
-    # Size estimates do not see the explode's growth, so the join is pinned to a shuffled hash join
-    # that builds on the users (n rows) and never broadcasts the draw counts (n * replicates rows).
-    counts = picks.repartition(arm, "_idx").groupBy(arm, "_idx", "replicate").agg(F.count(F.lit(1)).alias("_w"))
-    users = indexed.select(arm, "_idx", user, "_x").hint("shuffle_hash")
-    return counts.join(users, [arm, "_idx"], "inner") \
-        .select("replicate", arm, user, "_x", "_w")
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for replicate, name, n in batch.itertuples(index=False):
+                places = [p * (n - 1) for p in probs]
+                wanted = sorted({k for place in places for k in (math.floor(place) + 1, min(math.floor(place) + 2, n))})
+                rng = np.random.default_rng([seed, replicate, zlib.crc32(name.encode())])
+                ranks = dict(zip(wanted, draw_ranks(n, wanted, rng).tolist()))
+                rows += [(replicate, name, round(100 * p), ranks[math.floor(place) + 1], ranks[min(math.floor(place) + 2, n)],
+                          place - math.floor(place)) for p, place in zip(probs, places)]
+            yield pd.DataFrame(rows, columns=["replicate", arm, "quantile", "low", "high", "part"])
+
+    each = sizes.select(F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"), F.col(arm).cast("string"), "_n")
+    return each.mapInPandas(draw, f"replicate int, `{arm}` string, quantile int, low long, high long, part double")
 
 
 def bootstrap_replicates(totals: DataFrame, arm: str = "arm", user: str = "user_id",
@@ -91,27 +85,27 @@ def bootstrap_replicates(totals: DataFrame, arm: str = "arm", user: str = "user_
                          control: str = "control", treatment: str = "test") -> DataFrame:
     """Per replicate and quantile: the treatment quantile minus the control quantile of ``total``.
 
-    ``totals`` has one row per (arm, user). Quantiles interpolate at rank ``p(N-1)`` of the
-    weighted sample. A replicate in which an arm draws no user yields no row for it.
+    ``totals`` has one row per (arm, user). Without users in one of the arms there are no rows.
     Output: ``replicate, quantile, control, test, diff`` with ``quantile`` in percent.
     """
-    base = totals.where(F.col(arm).isin(control, treatment)).select(arm, user, F.col("total").cast("double"))
-    weighted = resample_weights(base, arm, user, replicates, seed).select("replicate", arm, "_x", "_w")
-    brackets = _arm_brackets(base, arm, probs)
-    names = [f"_v{i}" for i in range(len(probs))]
-    # every replicate draws as many users as the arm has
-    sizes = base.groupBy(arm).agg(F.count(F.lit(1)).alias("_n")).select(
-        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"), arm, "_n")
-    q = weighted_quantiles(weighted, ["replicate", arm], brackets, [arm], probs, names=names, totals=sizes)
-    stacked = q.select("replicate", arm, F.inline(F.array(*[
-        F.struct(F.lit(int(round(p * 100))).alias("quantile"), F.col(nm).alias("_value"))
-        for p, nm in zip(probs, names)])))
-    wide = stacked.groupBy("replicate", "quantile").agg(
+    base = totals.where(F.col(arm).isin(control, treatment) & F.col("total").isNotNull())
+    # the user breaks ties, so that a very common total is spread over tasks too
+    sorted_users = index_within(base.select(arm, user, F.col("total").cast("double").alias("_x")), arm, "_x", user)
+    sizes = sorted_users.groupBy(arm).agg(F.max("_n").alias("_n"))
+    drawn = materialize(resampled_ranks(sizes, arm, probs, replicates, seed))
+    ends = drawn.select("replicate", arm, "quantile", F.inline(F.array(
+        F.struct(F.col("low").alias("_idx"), (1 - F.col("part")).alias("share")),
+        F.struct(F.col("high").alias("_idx"), F.col("part").alias("share")))))
+    # two rows for each replicate, arm and quantile, however many users there are
+    values = sorted_users.select(arm, "_idx", "_x").join(F.broadcast(ends), [arm, "_idx"])
+    low, high = F.min("_x"), F.max("_x")
+    found = values.groupBy("replicate", "quantile", arm).agg(
+        (low + (high - low) * F.max_by("share", F.struct("_x", "_idx"))).alias("_value"))
+    wide = found.groupBy("replicate", "quantile").agg(
         F.max(F.when(F.col(arm) == F.lit(control), F.col("_value"))).alias("control"),
         F.max(F.when(F.col(arm) == F.lit(treatment), F.col("_value"))).alias("test"),
     ).where(F.col("control").isNotNull() & F.col("test").isNotNull())
-    return wide.select(F.col("replicate").cast("int").alias("replicate"), F.col("quantile").cast("int"),
-                       "control", "test", (F.col("test") - F.col("control")).alias("diff"))
+    return wide.select("replicate", "quantile", "control", "test", (F.col("test") - F.col("control")).alias("diff"))
 
 
 def observed_differences(totals: DataFrame, arm: str = "arm", probs: Sequence[float] = QUARTILES,

@@ -210,33 +210,3 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     counts = stats.select(*keys, F.col("_n").alias("n"))
     cond = [counts[k].eqNullSafe(wide[k]) for k in keys]
     return counts.join(wide, cond, "inner").select(*[counts[k] for k in by], "n", *names)
-
-
-def weighted_quantiles(data: DataFrame, keys: Sequence[str], brackets: DataFrame, bracket_keys: Sequence[str],
-                       probs: Sequence[float], kind: str = "cont", names: Sequence[str] | None = None,
-                       totals: DataFrame | None = None) -> DataFrame:
-    """Exact quantiles of weighted rows, with brackets supplied by the caller.
-
-    ``data`` has ``keys``, ``_x`` and a positive integer weight ``_w``: each row stands for ``_w``
-    copies of its value. ``brackets`` has ``bracket_keys`` (a subset of ``keys``), ``_q`` and
-    ``_lo``/``_hi`` per probability index; a bracket that misses is recomputed over the whole
-    range. Used by the bootstrap, whose replicates share one bracket per arm. ``totals`` gives each
-    group's summed weight as ``_n`` where the caller knows it, which saves one pass over ``data``.
-    """
-    keys = list(keys)
-    names = list(names or [f"q{i}" for i in range(len(probs))])
-    totals = materialize(data.groupBy(*keys).agg(F.sum("_w").alias("_n")) if totals is None else totals)
-    rows = []
-    for i, (p, kd) in enumerate(zip(probs, _kinds(kind, len(probs)))):
-        k1, k2, frac = _target_ranks(F.col("_n"), p, kd)
-        rows.append(F.struct(F.lit(i).alias("_q"), k1.alias("_k1"), k2.alias("_k2"), frac.alias("_frac")))
-    ranks = totals.select(*keys, "_n", F.inline(F.array(*rows)))
-    targets = ranks.join(F.broadcast(brackets.select(*bracket_keys, "_q", "_lo", "_hi")),
-                         [*bracket_keys, "_q"], "left")
-    targets = targets.withColumn("_lo", F.coalesce("_lo", F.lit(_NEG_INF))) \
-                     .withColumn("_hi", F.coalesce("_hi", F.lit(_POS_INF)))
-    few_groups = totals.limit(BROADCAST_MAX_ROWS + 1).count() * len(probs) <= BROADCAST_MAX_ROWS
-    picked = _with_fallback(data, targets, keys, broadcast=few_groups)
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(nm) for i, nm in enumerate(names)])
-    return totals.withColumnRenamed("_n", "n").join(wide, keys, "inner")

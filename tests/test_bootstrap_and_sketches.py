@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bootstrap
@@ -16,15 +17,17 @@ def _payer_totals(spark, data_dir):
     return experiment._positive_payer_totals(log)
 
 
-def test_replicates_equal_numpy_on_the_expanded_sample(spark, sf001):
+def test_replicates_equal_numpy_on_the_drawn_ranks(spark, sf001):
     totals = _payer_totals(spark, sf001)
-    weights = bootstrap.resample_weights(totals, replicates=5, seed=42).toPandas()
-    reps = bootstrap.bootstrap_replicates(totals, replicates=5, seed=42).toPandas()
-    for (rep, q), row in reps.set_index(["replicate", "quantile"]).iterrows():
-        for arm in ("control", "test"):
-            w = weights[(weights.replicate == rep) & (weights.arm == arm)]
-            expanded = np.repeat(w["_x"].to_numpy(), w["_w"].to_numpy())
-            assert row[arm] == np.percentile(expanded, q)
+    users = totals.toPandas().sort_values(["total", "user_id"])
+    sizes = totals.groupBy("arm").agg(F.count("*").alias("_n"))
+    ranks = bootstrap.resampled_ranks(sizes, "arm", bootstrap.QUARTILES, 50, 42).toPandas()
+    reps = bootstrap.bootstrap_replicates(totals, replicates=50, seed=42).toPandas().set_index(["replicate", "quantile"])
+    assert len(reps) == 150
+    for row in ranks.itertuples():
+        values = users[users.arm == row.arm]["total"].to_numpy()
+        want = values[row.low] + row.part * (values[row.high] - values[row.low])
+        assert np.isclose(reps.loc[(row.replicate, row.quantile), row.arm], want, rtol=1e-12)
 
 
 def test_replicates_do_not_depend_on_partitioning(spark, sf001):
@@ -55,16 +58,26 @@ def test_interval_close_to_a_large_bootstrap(spark, sf001):
         assert got.loc[q, "observed_diff"] == np.percentile(t, q) - np.percentile(c, q)
 
 
-def test_every_user_is_drawn_once_per_replicate_on_average(spark, sf001):
-    totals = _payer_totals(spark, sf001)
-    reps = 2000
-    weights = bootstrap.resample_weights(totals, replicates=reps, seed=7).toPandas()
-    per_user = weights.groupby(["arm", "user_id"])["_w"].sum() / reps
-    sizes = totals.groupBy("arm").count().toPandas().set_index("arm")["count"]
-    for arm, grp in per_user.groupby(level=0):
-        assert len(grp) == sizes[arm]
-        assert abs(grp.mean() - 1.0) < 1e-9
-        assert grp.std() < 2 * np.sqrt(1.0 / reps)
+@pytest.mark.parametrize("n", [1, 2, 7, 400])
+def test_drawn_ranks_behave_like_those_of_real_resamples(n):
+    """Single ranks, and gaps between ranks of one replicate, have the distribution of sorted draws with replacement."""
+    wanted = sorted({1, (n + 1) // 2, min((n + 1) // 2 + 1, n), n})
+    rng = np.random.default_rng(1)
+    direct = np.array([bootstrap.draw_ranks(n, wanted, rng) for _ in range(20_000)])
+    real = np.sort(rng.integers(0, n, (20_000, n)), axis=1)[:, np.array(wanted) - 1]
+    for a, b in [(direct, real), (np.diff(direct), np.diff(real))]:
+        for one, other in zip(a.T, b.T):
+            values = np.union1d(one, other)
+            apart = np.searchsorted(np.sort(one), values, "right") - np.searchsorted(np.sort(other), values, "right")
+            assert np.abs(apart).max() / 20_000 < 0.02
+
+
+def test_an_arm_with_one_common_total_and_an_empty_arm(spark):
+    totals = spark.createDataFrame([("control", f"c{i}", 5.0) for i in range(90)] + [("test", "t", 7.0)],
+                                   "arm string, user_id string, total double")
+    got = bootstrap.bootstrap_replicates(totals, replicates=20).toPandas()
+    assert len(got) == 60 and set(got["diff"]) == {2.0}
+    assert bootstrap.bootstrap_replicates(totals.where("arm = 'test'"), replicates=20).count() == 0
 
 
 def test_approx_quantiles_within_rank_bound(spark, sf001):

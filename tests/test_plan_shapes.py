@@ -4,6 +4,7 @@ collect rows."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobs import job
 
@@ -33,19 +34,16 @@ def test_lookups_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_bootstrap_draws_are_shuffled_once_and_never_broadcast(spark, sf001):
-    from pyspark.sql import functions as F
-
+def test_bootstrap_shuffles_users_but_no_draws(spark, sf001):
     from quarry.operators import bootstrap
     from quarry.plans import experiment
-    from quarry.sources.tables import read_table
-
-    log = read_table(spark, sf001, "experiment_events").where(F.col("ab_test") == experiment.EXPERIMENT)
-    weights = bootstrap.resample_weights(experiment._positive_payer_totals(log), replicates=10)
-    plan = weights._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert "ShuffledHashJoin" in plan and "BuildRight" in plan
-    assert "BroadcastExchange" not in plan
+
+    totals = experiment._positive_payer_totals(experiment._experiment(spark, sf001))
+    users = totals.count()
+    ranks = bootstrap.resampled_ranks(totals.groupBy("arm").agg(F.count("*").alias("_n")), "arm", (0.25, 0.5, 0.75), 100, 42)
+    assert ranks.count() == 100 * 2 * 3 < users * 100
+    plan = _plan(bootstrap.bootstrap_replicates(totals, replicates=100))
+    assert "Generate explode" not in plan and "sequence" not in plan  # nothing is multiplied by the replicates
 
 
 def test_trim_bounds_reach_the_scan(spark, sf001):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions import expressions as X
 from quarry.functions import stats as S
 from quarry.operators import distributions, experiments, funnels, market, quality, revenue
-from quarry.operators.quantiles import exact_quantiles, refine_brackets, weighted_quantiles
+from quarry.operators.quantiles import exact_quantiles, refine_brackets
 
 D = dt.date
 
@@ -275,17 +275,6 @@ def test_proportion_ztest_and_adequacy(spark):
     assert [r.adequate for r in funnels.proportion_adequacy(conv).orderBy("arm").collect()] == [False, True]
 
 
-def test_weighted_quantiles_match_expanded_sample(spark):
-    data = spark.createDataFrame([("g", 1.0, 2), ("g", 5.0, 1), ("g", 9.0, 3), ("g", 2.0, 1)], "k string, _x double, _w long")
-    data = data.where(F.col("_w") > 0)
-    brackets = spark.createDataFrame([], "k string, _q int, _lo double, _hi double")
-    r = one(weighted_quantiles(data, ["k"], brackets, ["k"], [0.25, 0.5, 0.75], names=["a", "b", "c"]))
-    assert (r.a, r.b, r.c) == (1.5, 5.0, 9.0)
-    zero = spark.createDataFrame([("g", 1.0, 2), ("g", 5.0, 1), ("g", 9.0, 3)], "k string, _x double, _w long")
-    r = one(weighted_quantiles(zero, ["k"], brackets, ["k"], [0.25, 0.5, 0.75], names=["a", "b", "c"]))
-    assert (r.a, r.b, r.c) == (2.0, 7.0, 9.0)
-
-
 def test_t_and_normal_tails(spark):
     r = one(spark.range(1).select(S.t_sf(F.lit(1.0), F.lit(1.0)).alias("a"),
                                   S.t_sf(F.lit(2.228138852), F.lit(10.0)).alias("b"),
