@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
+from quarry.llm.slices import map_slices
 from quarry.llm.storage import stored
 from quarry.llm.words import batches, mixed, word_hashes
 
@@ -83,16 +85,14 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """(id, n_shingles, set_key, sketch): ``set_key`` is the same for equal sets alone."""
 
-    @F.pandas_udf("n_shingles long, set_key binary, sketch binary")
-    def sketch(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for own in shingle_sets([text.encode("utf-8", "replace") for text in texts], words):
-            key = np.array([own.sum(), mixed(own + np.uint64(99)).sum(), len(own)], np.uint64)
-            rows.append((len(own), key.tobytes(), registers(own).tobytes()))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch"])
+    def sketch(texts: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets([(text or "").encode("utf-8", "replace") for text in texts.to_pylist()], words)
+        keys = [np.array([own.sum(), mixed(own + np.uint64(99)).sum(), len(own)], np.uint64).tobytes() for own in sets]
+        return [pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
+                pa.array([registers(own).tobytes() for own in sets], pa.binary())]
 
-    return (docs.select(F.col(id_col).alias("id"), sketch(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
-            .select("id", "s.*"))
+    new = {"n_shingles": pa.int64(), "set_key": pa.binary(), "sketch": pa.binary()}
+    return map_slices(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", ["id"], new, sketch)
 
 
 def _banded(sets: DataFrame) -> DataFrame:
@@ -123,17 +123,17 @@ def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """(a, b): the pairs whose full sets share ``percent`` of their union or more."""
 
-    @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
+    def linked(pairs: pa.Array) -> list[pa.Array]:
         result = []
-        for first, second in zip(a, b):
-            first, second = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
+        for pair in pairs.to_pylist():
+            first, second = np.frombuffer(pair["a_set"], np.uint64), np.frombuffer(pair["b_set"], np.uint64)
             shared = len(np.intersect1d(first, second, assume_unique=True))
-            result.append(100 * shared >= percent * (len(first) + len(second) - shared))
-        return pd.Series(result, dtype=bool)
+            result.append(bool(100 * shared >= percent * (len(first) + len(second) - shared)))
+        return [pa.array(result, pa.bool_())]
 
     a, b = (shingles.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set")) for name in "ab")
-    return pairs.select("a", "b").join(a, "a").join(b, "b").filter(linked("a_set", "b_set")).select("a", "b")
+    both = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", F.struct("a_set", "b_set").alias("sets"))
+    return map_slices(both, "sets", ["a", "b"], {"linked": pa.bool_()}, linked).filter("linked").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -280,12 +280,11 @@ def _linked(pairs: DataFrame, known: DataFrame, sets: DataFrame, texts: DataFram
 def _with_shingles(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(id, shingles): the full sets of the wanted documents, one for each id."""
 
-    @F.pandas_udf("binary")
-    def packed(own: pd.Series) -> pd.Series:
-        return pd.Series([s.tobytes() for s in shingle_sets([text.encode("utf-8", "replace") for text in own], words)],
-                         dtype=object)
+    def packed(own: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets([text.encode("utf-8", "replace") for text in own.to_pylist()], words)
+        return [pa.array([shingles.tobytes() for shingles in sets], pa.binary())]
 
-    return (texts.dropna().join(wanted, "id").select("id", packed("text").alias("shingles"))
+    return (map_slices(texts.dropna().join(wanted, "id"), "text", ["id"], {"shingles": pa.binary()}, packed)
             .groupBy("id").agg(F.min("shingles").alias("shingles")))
 
 

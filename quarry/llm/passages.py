@@ -61,11 +61,14 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = np.zeros(n, np.uint64)
     for at in range(RUN_SEEDS):
         runs = mixed(runs + np.uint64(at + 1)) + found[at:at + n]
+    # the smaller of any two neighbours is enough
+    kept = np.unique(np.arange(n - 1) + (runs[1:] < runs[:-1])) if n > 1 else np.arange(n)
     order = np.argsort(found, kind="stable")
     earlier = np.empty(len(found), np.uint64)
     earlier[order] = np.arange(len(found)) - np.searchsorted(found[order], found[order])
     again = earlier > 0
-    return np.concatenate([places, places[again], places[:n]]), np.concatenate([mixed(found + earlier), mixed(found[again]), runs])
+    return np.concatenate([places, places[again], places[kept]]), np.concatenate(
+        [mixed(found + earlier), mixed(found[again]), runs[kept]])
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.slices import SLICE_BYTES
+from quarry.llm.slices import SLICE_BYTES, give_back
 from quarry.llm.storage import stored
 from quarry.llm.words import mixed, word_hashes
 
@@ -95,6 +95,8 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     words = Counter()
         if words:
             yield from _count_ngrams(words)
+        del words
+        give_back()
 
     texts = docs.select(F.col(text_col).alias("text")).dropna()
     return texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -268,6 +270,8 @@ def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], text_col: str =
             cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, raw)]) // SLICE_BYTES)).tolist()
             parts = [scorer.features(raw[a:b]) for a, b in zip([0, *cuts], [*cuts, len(raw)]) if b > a]
             yield pd.concat(parts, ignore_index=True) if parts else scorer.features([])
+        del scorer
+        give_back()
 
     names = [part.split()[0] for part in f"{FEATURES}, {BAND_INPUTS}".split(", ")]
     found = docs.drop(*names).withColumn("_features", features(F.coalesce(F.col(text_col), F.lit(""))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -15,6 +17,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 SLICE_BYTES = 1_000_000
 
 
+def give_back() -> None:
+    """Return freed memory to the system at the end of a task; workers live on, and their executor pays for it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps what small arrays used
+    if trim:
+        trim(0)
+
+
 def lists(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:
     """Consecutive stretches of ``values`` as one list each."""
     offsets = np.concatenate(([0], np.cumsum(np.fromiter(lengths, np.int64)))).astype(np.int32)
@@ -50,6 +61,7 @@ def map_slices(rows: DataFrame, work_col: str, keep_cols: list[str], new: dict[s
         for part in slices(batches, size):
             columns = [*part.columns[1:], *work(part.column(0))]
             yield pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
+        give_back()
 
     types = [*(field.dataType for field in plain.schema.fields[1:]), *map(from_arrow_type, new.values())]
     schema = T.StructType([T.StructField(f"c{i}", kind) for i, kind in enumerate(types)])
