@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def _col(c) -> Column:
@@ -56,3 +57,9 @@ def chi2_sf_1df(x) -> Column:
     """P(X >= x) for chi-square with one degree of freedom: ``erfc(sqrt(x / 2))``."""
     xc = _col(x).cast("double")
     return F.when(xc >= 0, _java(_ERF, "erfc", F.sqrt(xc / F.lit(2.0))))
+
+
+def chi2_sf(x, df) -> Column:
+    """P(X >= x) for chi-square with ``df`` degrees of freedom."""
+    xc, dfc = _col(x).cast("double"), _col(df).cast("double")
+    return F.when((xc >= 0) & (dfc > 0), _java(_GAMMA, "regularizedGammaQ", dfc / F.lit(2.0), xc / F.lit(2.0)))

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.stats import chi2_sf_1df, normal_cdf, normal_sf, t_cdf, t_sf
+from quarry.functions.stats import chi2_sf, chi2_sf_1df, normal_cdf, normal_sf, t_cdf, t_sf
 
 
 def arm_sizes(log: DataFrame, experiment: str = "ab_test", arm: str = "group", user: str = "user_id") -> DataFrame:
@@ -137,6 +137,50 @@ def proportion_ztest(counts: DataFrame, alternative: str, alpha: float = 0.05) -
     return out.withColumn("significant", F.col("p_value") < F.lit(alpha))
 
 
+def holm_correction(tests: DataFrame, p_value: str = "p_value", alpha: float = 0.05) -> DataFrame:
+    """``tests`` with ``corrected_p`` and ``significant``, by Holm's method for one family of tests.
+
+    With m p-values, the i-th smallest is multiplied by m - i + 1, and none gets less than a smaller one. Tests
+    without a p-value stay, uncorrected, and don't count. ``tests`` has one row per test, so one task orders them.
+    """
+    known = F.col(p_value).isNotNull()
+    rising = Window.orderBy(F.col(p_value).asc_nulls_last())
+    times = F.sum(known.cast("int")).over(Window.partitionBy()) - F.row_number().over(rising) + 1
+    scaled = tests.withColumn("_scaled", F.when(known, F.least(F.lit(1.0), times * F.col(p_value))))
+    # equal p-values are peers in this window and get the same result
+    corrected = F.when(known, F.max("_scaled").over(rising.rangeBetween(Window.unboundedPreceding, 0)))
+    return scaled.withColumn("corrected_p", corrected).withColumn("significant", F.col("corrected_p") < alpha).drop("_scaled")
+
+
+def segment_effects(log: DataFrame, dimensions: Sequence[str], arm: str = "group", user: str = "user_id", amount: str = "amount",
+                    control: str = "control", treatment: str = "test") -> DataFrame:
+    """Effect on revenue per user in each segment, and whether a dimension's segments differ (Cochran's Q test).
+
+    One row per dimension and value. A user seen with several values counts in each. ``same_effect_p`` is small if the
+    effects of a dimension differ by more than chance; NULL with fewer than two usable segments.
+    """
+    each = log.select(arm, user, amount, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in dimensions])))
+    # a first sum per user combines on the map side, so a very active user is no hot key
+    totals = each.groupBy("dimension", "value", arm, user).agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("total"))
+    columns = []
+    for name, label in (("control", control), ("test", treatment)):
+        total = F.when(F.col(arm) == F.lit(label), F.col("total"))
+        columns += [F.count(total).alias(f"users_{name}"), F.avg(total).alias(f"arpu_{name}"), F.var_samp(total).alias(f"_v_{name}")]
+    enough = (F.col("users_control") > 1) & (F.col("users_test") > 1)
+    error = F.sqrt(F.col("_v_control") / F.col("users_control") + F.col("_v_test") / F.col("users_test"))
+    found = totals.groupBy("dimension", "value").agg(*columns).withColumn(
+        "diff", F.col("arpu_test") - F.col("arpu_control")).withColumn("std_error", F.when(enough, error))
+    own = Window.partitionBy("dimension")
+    weighted = found.withColumn("_w", F.when(F.col("std_error") > 0, 1 / (F.col("std_error") * F.col("std_error"))))
+    mean = F.try_divide(F.sum(F.col("_w") * F.col("diff")).over(own), F.sum("_w").over(own))
+    apart = weighted.withColumn("_apart", F.col("diff") - mean)
+    q = F.sum(F.col("_w") * F.col("_apart") * F.col("_apart")).over(own)
+    tested = apart.withColumn("_q", q).withColumn("_k", F.count("_w").over(own))
+    return tested.withColumn("same_effect_p", F.when(F.col("_k") > 1, chi2_sf("_q", F.col("_k") - 1))).select(
+        "dimension", "value", "users_control", "users_test", "arpu_control", "arpu_test", "diff", "std_error", "same_effect_p")
+
+
 def metric_lift(values: DataFrame, metric: str = "metric", arm: str = "arm", value: str = "value",
                 control: str = "control", treatment: str = "test") -> DataFrame:
     """Absolute and relative change of ``treatment`` against ``control`` per metric.

@@ -110,12 +110,14 @@ def proportion_ztest(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_event", "goal_event", "n_control", "n_test", "k_control", "k_test", "z", "p_value", "significant")
 
 
+def _cohort_tests(log: DataFrame) -> DataFrame:
+    counts = funnels.cohort_conversion_counts(log).where((F.col("n_control") > 0) & (F.col("n_test") > 0))
+    return experiments.proportion_ztest(counts, alternative="less", alpha=ALPHA)
+
+
 def cohort_ztests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risk cohort, z-test of second-deposit conversion among first depositors."""
-    counts = funnels.cohort_conversion_counts(_experiment(spark, data_dir)) \
-        .where((F.col("n_control") > 0) & (F.col("n_test") > 0))
-    tested = experiments.proportion_ztest(counts, alternative="less", alpha=ALPHA)
-    return tested.select(
+    return _cohort_tests(_experiment(spark, data_dir)).select(
         "risk_level", "n_control", "n_test", "k_control", "k_test",
         (F.col("k_control") / F.col("n_control")).alias("rate_control"),
         (F.col("k_test") / F.col("n_test")).alias("rate_test"), "z", "p_value")
@@ -261,6 +263,25 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, scorecard_frame(log), "experiment_scorecard")
 
 
+def corrected_experiment_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment's p-values, for all metrics and risk cohorts, corrected for their number."""
+    log = store(spark, _experiment(spark, data_dir).select("group", "user_id", "event_name", "amount", "risk_level"),
+                "experiment_log")
+    metrics = scorecard_frame(log).select(F.col("metric").alias("test"), "p_value")
+    cohorts = _cohort_tests(log).select(F.concat(F.lit("second_deposit_"), "risk_level").alias("test"), "p_value")
+    return experiments.holm_correction(metrics.unionByName(cohorts), alpha=ALPHA)
+
+
+def arpu_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ARPU difference on every date, by a test that stays valid however often the team looks."""
+    return revenue.sequential_test(_experiment(spark, data_dir), control=CONTROL, treatment=TREATMENT, alpha=ALPHA)
+
+
+def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment's effect on ARPU in each country and on each platform, and whether it differs between them."""
+    return experiments.segment_effects(_experiment(spark, data_dir), ("country_code", "platform"), control=CONTROL, treatment=TREATMENT)
+
+
 # Payer quantiles and the bootstrap.
 
 def _positive_payer_totals(log: DataFrame) -> DataFrame:
