@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -39,10 +40,12 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 _SEPARATORS = " .*_-"
 _REPEAT_COST = 1.0
 _LETTER = r"[^\W\d_]"
-# A word with a look-alike or separator before a later letter, or with a letter three times in a row.
-_DISGUISED = re.compile(rf"{_LETTER}.*[0134578@$!+*._-]+{_LETTER}|[0134578@$!+]{_LETTER}|({_LETTER})\1\1")
-_SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\w)")
-_TRIMMED = re.compile(r"^[^\w@$!+]+|[\W_]+$")
+_SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
+# A word with a letter and a look-alike, with a separator between letters, or with a letter three times in a row.
+_DISGUISED = re.compile(rf"{_LETTER}.*{_SIGN}|{_SIGN}.*{_LETTER}|{_LETTER}[*._-]+{_LETTER}|({_LETTER})\1\1", re.DOTALL)
+_SPACED = re.compile(r"(?<!\S)[\w@$!+](?:[ .*_-][\w@$!+]){3,}(?!\w)")
+# Marks around a word; a look-alike other than an exclamation mark may belong to its end.
+_TRIMMED = re.compile(r"^[^\w@$!+]+|[^\w@$+]+$|_+$")
 
 
 class Restorer:
@@ -60,25 +63,45 @@ class Restorer:
             self.known[gram] = float(perplexity.log_probabilities(self.model, np.array([key], np.uint64))[0])
         return self.known[gram]
 
-    def restore(self, word: str) -> str:
-        """Search the lattice; a state is the last characters of a reading, each with its best score."""
-        states = {"\n" * (perplexity.ORDER - 1): (0.0, "")}
+    def restore(self, word: str, breaks: bool = False) -> str:
+        """Search the lattice; a state is the last characters of a reading, each with its best score.
+
+        With ``breaks``, a separator may also end a word, and the reading has a blank there. A reading is kept as
+        a chain of its pieces, so the time grows with the length of ``word`` alone.
+        """
+        start = "\n" * (perplexity.ORDER - 1)
+        states: dict[str, tuple[float, tuple]] = {start: (0.0, ())}
         for sign, run in groupby(word):
             if sign in _SEPARATORS:
+                if breaks:
+                    ends = [(score + self._log_p(context, "\n"), (chain, " "))
+                            for context, (score, chain) in states.items() if context != start]
+                    if ends:
+                        states[start] = max(ends, key=itemgetter(0))
                 continue
-            count = len(list(run))
-            following: dict[str, tuple[float, str]] = {}
+            count = sum(1 for _ in run)
+            following: dict[str, tuple[float, tuple]] = {}
             for letter in LOOKALIKES.get(sign, sign):
                 for times in {min(count, 2), 1}:
-                    for context, (score, text) in states.items():
+                    for context, (score, chain) in states.items():
                         score -= _REPEAT_COST * (times != count)
                         for _ in range(times):
                             score += self._log_p(context, letter)
                             context = context[1:] + letter
                         if context not in following or score > following[context][0]:
-                            following[context] = (score, text + letter * times)
+                            following[context] = (score, (chain, letter * times))
             states = following
-        return max((score + self._log_p(context, "\n"), text) for context, (score, text) in states.items())[1]
+        chain = max(((score + self._log_p(context, "\n"), chain) for context, (score, chain) in states.items()),
+                    key=itemgetter(0))[1]
+        pieces = []
+        while chain:
+            chain, piece = chain
+            pieces.append(piece)
+        return "".join(reversed(pieces))
+
+    def spaced_out(self, run: str) -> list[str]:
+        """The readings of characters set apart: as one word, and as the words of a phrase."""
+        return [self.restore(run), *self.restore(run, breaks=True).split()]
 
 
 @dataclass
@@ -101,12 +124,13 @@ def _plain_words(text: str, restorer: Restorer, cache: dict[str, str], wanted=bo
         new = tokens
     for token in new:
         word = _TRIMMED.sub("", token)
-        if len(word) <= 40 and _DISGUISED.search(word):
+        if _DISGUISED.search(word):
             word = restorer.restore(word)
         cache[token] = word if wanted(word) else ""
     words = set(map(cache.__getitem__, tokens))
-    spaced = (restorer.restore(match.group()) for match in _SPACED.finditer(text) if len(match.group()) <= 60)
-    words.update(filter(wanted, spaced))
+    for match in _SPACED.finditer(text):
+        if any(map(str.isalpha, match.group())):
+            words.update(filter(wanted, restorer.spaced_out(match.group())))
     words.discard("")
     return words
 
