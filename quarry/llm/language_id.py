@@ -12,6 +12,7 @@ language if it is common enough there and not far more common elsewhere.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ HASHES = 3
 BITS_PER_NGRAM = 24
 MASK_BITS = 63
 WORKER_CACHE_WORDS = 500_000
+_FIRST_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -75,8 +77,10 @@ def _ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _letters_only(text: str) -> list[str]:
-    """The lower-cased words of a text that start with a letter."""
-    return [word for word in text.lower().split() if word[0].isalpha()]
+    """The lower-cased words of a text from their first letter on; words without a letter are left out."""
+    words = text.lower().split()
+    found = (_FIRST_LETTER.search(word) if not word[0].isalpha() else None for word in words)
+    return [word[at.start():] if at else word for word, at in zip(words, found) if at or word[0].isalpha()]
 
 
 def ngram_counts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
@@ -180,7 +184,7 @@ def predict(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> D
         counter = _Counter(shared.value)
         names = np.array([*shared.value.languages], dtype=object)
         for texts in batches:
-            hits = counter.hits([_letters_only(text) or _spelled(text) for text in texts])
+            hits = counter.hits([_letters_only(text) for text in texts])
             total = np.maximum(hits[:, -1:], 1)
             share = np.clip((hits[:, :-1] / total - shared.value.chance) / (1 - shared.value.chance), 0, 1)
             best = share.argmax(axis=1)
@@ -196,8 +200,3 @@ def predict(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> D
         "lang_pred": F.when(readable, F.col("_found.lang_pred")).otherwise(UNKNOWN),
         "score": F.when(readable, F.col("_found.score")).otherwise(0.0),
     }).drop("_found")
-
-
-def _spelled(text: str) -> list[str]:
-    """The runs of letters of a text without any word that starts with a letter."""
-    return "".join(char if char.isalpha() else " " for char in text.lower()).split()
