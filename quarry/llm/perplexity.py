@@ -132,7 +132,9 @@ def train(docs: DataFrame, text_col: str = "text") -> list[tuple[np.ndarray, ...
                             .otherwise(steps[2]))
         own = grams.filter(F.col("k") == k).withColumn("context", F.shiftrightunsigned("gram", 16))
         kept = own.filter(F.col("n") >= least).select("gram", (F.col("n") - discount).alias("left"))
-        contexts = (own.groupBy("context").agg(F.sum("n").alias("total"), F.sum(discount).alias("taken"))
+        # shorter n-grams get the discounts, and all that the n-grams left out would have had
+        taken = F.when(F.col("n") < least, F.col("n")).otherwise(discount)
+        contexts = (own.groupBy("context").agg(F.sum("n").alias("total"), F.sum(taken).alias("taken"))
                     .filter(F.col("total") >= least))
         model.append(_arrays(kept.toPandas(), contexts.toPandas()))
     return model

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import groupby, product
 
+import numpy as np
 from corpus_texts import ODD_TEXTS, sentence
 from pyspark.sql import functions as F
 
@@ -79,6 +81,49 @@ def test_disguised_insults_are_restored_and_scored(spark, rng):
     assert min(scores[:2]) > 0.3 > max(scores[2:])
 
 
+def test_search_finds_the_best_of_all_readings(spark, rng):
+    docs = spark.createDataFrame([(sentence(rng, 200) + " maggot ass blockhead",)] * 20, "text string")
+    restorer = toxicity.Restorer(perplexity.train(docs))
+
+    def score(reading, cost):
+        padded = "\n\n\n" + reading + "\n"
+        return sum(restorer._log_p(padded[i - 3:i], padded[i]) for i in range(3, len(padded))) - cost
+
+    # made-up disguises of mild insults, and words without a meaning
+    for word in ("ma99ot", "a55", "a$$", "bl0ckh3ad", "1d1", "7!m3", "ssso0n", "+h3", "g4aaar"):
+        options = []
+        for sign, run in groupby(word):
+            count = len(list(run))
+            options.append([(letter * times, float(times != count)) for letter in toxicity.LOOKALIKES.get(sign, sign)
+                            for times in {min(count, 2), 1}])
+        best = max(score("".join(p for p, _ in one), sum(c for _, c in one)) for one in product(*options))
+        got = restorer.restore(word)
+        costs = [sum(c for _, c in one) for one in product(*options) if "".join(p for p, _ in one) == got]
+        assert abs(score(got, min(costs)) - best) < 1e-9
+    cache = {}
+    for text, word in (("you ma99ot", "maggot"), ("an a55!", "ass"), ("a$$", "ass"), ("block" + "h" * 60 + "ead", "blockhead"),
+                       ("t h e m a g g o t " * 3 + "b l o c k h e a d", "maggot")):
+        assert word in toxicity._plain_words(text, restorer, cache)
+    assert len(restorer.restore("a1" * 50_000)) == 100_000
+
+
+def test_pruned_ngrams_leave_their_weight_to_shorter_ones(spark, monkeypatch):
+    docs = spark.createDataFrame([("abab abac abad bcbc " * 9 + "abae",)], "text string")
+    monkeypatch.setattr(perplexity, "MIN_SHARE", 0.02)
+    model = perplexity.train(docs)
+
+    def total(context):
+        first = (ord(context[0]) << 48) | (ord(context[1]) << 32) | (ord(context[2]) << 16)
+        keys = np.uint64(first) + np.arange(0x10000, dtype=np.uint64)
+        return float(np.exp(perplexity.log_probabilities(model, keys)).sum())
+
+    assert all(abs(total(context) - 1) < 1e-6 for context in ("aba", "bab", "\nab", "\n\na", "\n\n\n"))
+
+
+def test_language_reads_words_behind_marks():
+    assert language_id._letters_only('"Hallo (Welt) 2nd 42 -- ¿Qué _x') == ["hallo", "welt)", "nd", "qué", "x"]
+
+
 def test_personal_data(spark):
     # all addresses, numbers and the key are made up
     text = ("write to ann.lee@mail.example.com_x@y.example or 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111, "
