@@ -123,21 +123,20 @@ def exposure_segments(listings: DataFrame, settlement_type: str = TOWN) -> DataF
     ).orderBy(F.col("region").desc(), F.col("band").asc())
 
 
-def monthly_seasonality(listings: DataFrame, first_year: int = 2015, last_year: int = 2018,
-                        settlement_type: str = TOWN, names: Sequence[str] = RUSSIAN_MONTHS) -> DataFrame:
-    """Publications against removals by calendar month, years pooled.
+def month_events(listings: DataFrame, first_year: int = 2015, last_year: int = 2018,
+                 settlement_type: str = TOWN) -> DataFrame:
+    """The publications and removals of towns' listings by calendar month, years pooled.
 
-    Towns published in ``first_year..last_year`` (a half-open date range, so the filter can reach
-    the scan). Each listing becomes one publication event and, when its duration is known, one
-    removal event dated publication plus duration; both are counted in a single aggregation by
-    month. Only months with both kinds of event are returned.
+    Takes listings published in ``first_year..last_year`` (a half-open date range, so the filter can reach
+    the scan). Each becomes one publication (``_pub`` is true) and, when its duration is known, one
+    removal dated publication plus duration. Columns: ``price_per_m2, total_area, _pub, month``.
     """
     start, stop = f"{first_year}-01-01", f"{last_year + 1}-01-01"
     scoped = listings.where((F.col("type") == F.lit(settlement_type))
                             & (F.col("first_day_exposition") >= F.lit(start).cast("date"))
                             & (F.col("first_day_exposition") < F.lit(stop).cast("date")))
     removal_date = add_days_rounded("first_day_exposition", "days_exposition")
-    events = scoped.select(
+    return scoped.select(
         "price_per_m2", "total_area",
         F.inline(F.array(
             F.struct(F.lit(True).alias("_pub"), F.month("first_day_exposition").alias("month")),
@@ -145,6 +144,15 @@ def monthly_seasonality(listings: DataFrame, first_year: int = 2015, last_year:
                      F.when(F.col("days_exposition").isNotNull(), F.month(removal_date)).alias("month")),
         )),
     ).where(F.col("month").isNotNull())
+
+
+def monthly_seasonality(listings: DataFrame, first_year: int = 2015, last_year: int = 2018,
+                        settlement_type: str = TOWN, names: Sequence[str] = RUSSIAN_MONTHS) -> DataFrame:
+    """Publications against removals by calendar month, counted in a single aggregation of :func:`month_events`.
+
+    Only months with both kinds of event are returned.
+    """
+    events = month_events(listings, first_year, last_year, settlement_type)
     pub, rem = F.col("_pub"), ~F.col("_pub")
     by_month = events.groupBy("month").agg(
         F.count_if(pub).alias("published"), F.count_if(rem).alias("removed"),

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.expressions import ratio
+from quarry.session import broadcast_if_small, single_row
 
 RIDE_COLUMNS = (
     "ride_id", "rider_id", "driver_id", "city", "tariff", "payment_type", "order_ts", "status", "updated_ts",
@@ -77,3 +79,55 @@ def approx_daily_riders(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     return feed.groupBy(F.to_date("order_ts").alias("order_date"), "city").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("rider_id", rsd).alias("riders"))
 
+
+def trip_mart_completeness(feed: DataFrame) -> DataFrame:
+    """Completed rides and revenue of each order date as they were known 0, 1, 2 and more days later.
+
+    A ride's last change of a date holds until its next date with a change. Rides whose state held over the same
+    dates are summed first, and only those sums are spread over the dates, up to the last date of the feed.
+    Shares compare with the latest figures; they are NULL where those are 0.
+    Output: ``order_date, days_after, completed, revenue, completed_share, revenue_share``.
+    """
+    last = F.lit(single_row(feed.agg(F.max(F.to_date("updated_ts"))))[0]).cast("date")
+    by_day = feed.withColumn("_ride_day", F.struct("ride_id", F.to_date("updated_ts").alias("day")))
+    states = latest_change(by_day, "_ride_day", ("_ride_day", *RIDE_COLUMNS)).select(
+        "status", "fare_rub", F.to_date("order_ts").alias("order_date"), F.col("_ride_day.day").alias("since"),
+        F.lead("_ride_day.day").over(Window.partitionBy("ride_id").orderBy("_ride_day.day")).alias("next"))
+    held = states.where(F.col("status") == F.lit("completed")).select(
+        "order_date", "fare_rub", F.greatest("since", "order_date").alias("since"),
+        F.coalesce(F.date_sub("next", 1), last).alias("until")).where("since <= until")
+    known = (held.groupBy("order_date", "since", "until")
+             .agg(F.count(F.lit(1)).alias("completed"), F.sum("fare_rub").alias("revenue"))
+             .withColumn("day", F.explode(F.sequence("since", "until")))
+             .groupBy("order_date", "day").agg(F.sum("completed").alias("completed"), F.sum("revenue").alias("revenue")))
+    days = (feed.select(F.to_date("order_ts").alias("order_date")).distinct().where(F.col("order_date") <= last)
+            .withColumn("day", F.explode(F.sequence("order_date", last))))
+    figures = days.join(known, ["order_date", "day"], "left").select(
+        "order_date", F.date_diff("day", "order_date").alias("days_after"),
+        F.coalesce("completed", F.lit(0)).alias("completed"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+    latest = Window.partitionBy("order_date").orderBy(F.desc("days_after"))
+    return figures.select("*", ratio(F.col("completed"), F.first("completed").over(latest)).alias("completed_share"),
+                          ratio(F.col("revenue"), F.first("revenue").over(latest)).alias("revenue_share"))
+
+
+def contradictions(feed: DataFrame) -> DataFrame:
+    """``feed`` with ``reasons``: what is wrong with each row, joined by commas; empty for a good row.
+
+    ``driver``: accepted or completed without a driver. ``measure``: completed with an unknown or negative distance,
+    duration or fare. ``order``: the ride's rows disagree on rider, city or order time. ``status``: unknown
+    status. ``time``: changed before it was ordered.
+    """
+    fixed = ("rider_id", "city", "order_ts")
+    differ = [(F.min(name) != F.max(name)).alias(name) for name in fixed]
+    disputed = feed.groupBy("ride_id").agg(*differ).where(" OR ".join(fixed)).select("ride_id", F.lit(True).alias("_disputed"))
+    status, done = F.col("status"), F.col("status") == F.lit("completed")
+    bad_measure = [F.col(c).isNull() | F.isnan(c) | (F.col(c) < 0) for c in ("distance_km", "duration_min", "fare_rub")]
+    found = {
+        "driver": status.isin("accepted", "completed") & F.col("driver_id").isNull(),
+        "measure": done & (bad_measure[0] | bad_measure[1] | bad_measure[2]),
+        "order": F.col("_disputed"),
+        "status": ~status.isin("created", "accepted", *FINAL_STATUSES),
+        "time": F.col("updated_ts") < F.col("order_ts"),
+    }
+    reasons = F.concat_ws(",", *[F.when(is_bad, F.lit(name)) for name, is_bad in found.items()])
+    return feed.join(broadcast_if_small(disputed), "ride_id", "left").select(*feed.columns, reasons.alias("reasons"))

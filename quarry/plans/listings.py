@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import market, selling
+from quarry.operators import market, seasons, selling
 from quarry.plans.common import load, store
 
 
@@ -57,6 +57,11 @@ def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.monthly_seasonality(listings_frame(spark, data_dir))
 
 
+def seasonal_price_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether prices and areas of town flats differ between calendar months by more than chance."""
+    return seasons.seasonal_price_test(market.month_events(listings_frame(spark, data_dir)))
+
+
 def location_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 places outside the capital that sell fastest (at least 50 listings)."""
     return market.location_ranking(listings_frame(spark, data_dir), order_by="avg_days_to_sell", ascending=True)

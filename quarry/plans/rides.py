@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import rides
-from quarry.plans.common import load
+from quarry.plans.common import load, store
 from quarry.session import job_folder, single_row
 from quarry.sources.ledger import day_counts, process_new_days, require_every_day
 from quarry.sources.sinks import overwrite_partitions, require_input
@@ -86,3 +86,24 @@ def daily_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct riders and exact rows per order date and city."""
     return rides.approx_daily_riders(_feed(spark, data_dir))
+
+
+def trip_mart_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's trip figures were after 0, 1, 2 and more days, to know when a day is final."""
+    return rides.trip_mart_completeness(_feed(spark, data_dir))
+
+
+def split_feed(spark: SparkSession, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good rows of the feed and the contradictory ones with their reasons, as two stored tables.
+
+    Each run checks the feed once and writes both tables anew from that result, so together they always hold every
+    row once, also after a restart.
+    """
+    checked = store(spark, rides.contradictions(feed), "rides_checked")
+    good = store(spark, checked.where("reasons = ''").drop("reasons"), "rides_accepted")
+    return good, store(spark, checked.where("reasons <> ''"), "rides_quarantined")
+
+
+def ride_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set contradictory rows of the ride feed aside before they reach the trip mart, and return them."""
+    return split_feed(spark, _feed(spark, data_dir))[1]
