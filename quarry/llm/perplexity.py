@@ -29,7 +29,7 @@ ORDER = 4
 # n-grams and contexts rarer than this share are left to the shorter ones, so no array of the model
 # ever holds more than 1 / MIN_SHARE entries.
 MIN_SHARE = 5e-7
-WORKER_CACHE_WORDS = 500_000
+WORKER_CACHE_WORDS = 200_000
 COUNTED_WORDS = 50_000
 
 MIN_WORDS = 20
@@ -268,9 +268,9 @@ def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], text_col: str =
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = _Scorer(shared.value)
         for texts in batches:
-            raw = [text.encode("utf-8", "replace") for text in texts]
-            cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, raw)]) // SLICE_BYTES)).tolist()
-            parts = [scorer.features(raw[a:b]) for a, b in zip([0, *cuts], [*cuts, len(raw)]) if b > a]
+            cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, texts)]) // SLICE_BYTES)).tolist()
+            parts = [scorer.features([text.encode("utf-8", "replace") for text in texts.iloc[a:b]])
+                     for a, b in zip([0, *cuts], [*cuts, len(texts)]) if b > a]
             yield pd.concat(parts, ignore_index=True) if parts else scorer.features([])
         del scorer
         give_back()
