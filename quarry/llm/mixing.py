@@ -135,6 +135,6 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, weights: tuple[float, .
                    F.first("size").alias("_size")).filter("_taken > 0").drop("pass"))
     words = F.regexp_extract_all(F.col(text_col), F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"))
     cut = F.array_join(F.slice(words, 1, F.col("_taken").cast("int")), "")
-    return (numbered.join(copies, "_row_no")
+    return (numbered.join(copies.hint("shuffle_hash"), "_row_no")  # hashes the short side; the texts need no sort
             .withColumn(text_col, F.when(F.col("_taken") < F.col("_size"), cut).otherwise(F.col(text_col)))
             .repartitionByRange("_slot").sortWithinPartitions("_slot").select(*[F.col(f"`{name}`") for name in docs.columns]))
