@@ -48,21 +48,39 @@ _SPACED = re.compile(r"(?<!\S)[\w@$!+](?:[ .*_-][\w@$!+]){3,}(?!\w)")
 _TRIMMED = re.compile(r"^[^\w@$!+]+|[^\w@$+]+$|_+$")
 
 
+def _value(keys: np.ndarray, values: np.ndarray, key: int, missing: float) -> float:
+    """The value of one of the sorted ``keys``."""
+    at = int(keys.searchsorted(np.uint64(key)))
+    return float(values[at]) if at < len(keys) and keys[at] == key else missing
+
+
 class Restorer:
     """The likeliest plain reading of disguised words under a character language model."""
 
     def __init__(self, model: list[tuple[np.ndarray, ...]]):
-        self.model, self.known = model, {}
+        self.model, self.known, self.logs = model, {}, {}
 
-    def _log_p(self, context: str, char: str) -> float:
-        gram = context + char
+    def _p(self, gram: str) -> float:
+        """The probability of the last character of ``gram`` after the others; shorter ends are looked up once."""
+        if not gram:
+            return 1.0 / 0x10000
         if gram not in self.known:
             key = 0
             for symbol in gram:
                 key = key << 16 | min(ord(symbol), 0xFFFF)
-            self.known[gram] = float(perplexity.log_probabilities(self.model, np.array([key], np.uint64))[0])
+            grams, shares, contexts, weights = self.model[len(gram) - 1]
+            self.known[gram] = (_value(grams, shares, key, 0.0)
+                                + _value(contexts, weights, key >> 16, 1.0) * self._p(gram[1:]))
         return self.known[gram]
 
+    def _log_p(self, context: str, char: str) -> float:
+        gram = context + char
+        if gram not in self.logs:
+            if len(self.logs) > WORKER_CACHE_WORDS:
+                self.known, self.logs = {}, {}
+            self.logs[gram] = math.log(self._p(gram))
+        return self.logs[gram]
+
     def restore(self, word: str, breaks: bool = False) -> str:
         """Search the lattice; a state is the last characters of a reading, each with its best score.
 

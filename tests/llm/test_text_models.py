@@ -89,6 +89,10 @@ def test_search_finds_the_best_of_all_readings(spark, rng):
         padded = "\n\n\n" + reading + "\n"
         return sum(restorer._log_p(padded[i - 3:i], padded[i]) for i in range(3, len(padded))) - cost
 
+    for gram in ("\n\n\nm", "aggo", "kqzx", "ad\n\n", "\n\nas"):
+        key = np.array([sum(ord(c) << 16 * i for i, c in enumerate(reversed(gram)))], np.uint64)
+        assert abs(restorer._log_p(gram[:3], gram[3]) - perplexity.log_probabilities(restorer.model, key)[0]) < 1e-9
+
     # made-up disguises of mild insults, and words without a meaning
     for word in ("ma99ot", "a55", "a$$", "bl0ckh3ad", "1d1", "7!m3", "ssso0n", "+h3", "g4aaar"):
         options = []
