@@ -5,11 +5,15 @@ from __future__ import annotations
 import math
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 from corpus_texts import ODD_TEXTS, sentence
+from pyspark.sql import functions as F
 
 from quarry.llm import components, grid_join, minhash, passages
+from quarry.llm.storage import stored
+from quarry.session import work_root
 
 
 def _reach(ids, links):
@@ -101,6 +105,31 @@ def test_near_vectors_equal_brute_force(spark):
         (i, int(match[i].sum()) - 1 if i < len(vectors) else 0, least[i]) for i in range(len(vectors + odd))}
 
 
+def test_comparing_vectors_moves_little_more_than_the_vectors(spark):
+    vectors = np.random.default_rng(5).normal(size=(4_000, 16)).astype(np.float32)
+    vectors[1:4] = vectors[0], -0.0 * vectors[0], vectors[0] * 2
+    vectors[4:6] = np.eye(16)[3], np.where(np.eye(16)[3], 1, -0.0)  # equal but for the signs of zeros
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    rows = stored(table, "vectors").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    width = math.sqrt(0.1)
+    blocks = grid_join._blocks(rows.filter("id != 2"), len(vectors), width, 64)
+    compared = grid_join._matches(blocks, len(vectors), width, 0.95)
+    assert blocks.count() > 60
+    assert "Exchange" not in compared._jdf.queryExecution().executedPlan().toString()
+    got = {r["vec_id"]: r for r in grid_join.near_vectors(table, block_rows=64).collect()}
+    unit = vectors / np.maximum(np.linalg.norm(vectors.astype(float), axis=1, keepdims=True), 1e-9)
+    assert [got[i]["n_links"] for i in range(len(vectors))] == [max(0, int(n) - 1) for n in (unit @ unit.T >= 0.95).sum(axis=1)]
+
+
+def test_tables_on_the_way_to_a_result_are_removed(spark):
+    vectors = spark.createDataFrame([(i, np.eye(4)[i % 4].tolist()) for i in range(20)], "vec_id long, embedding array<double>")
+    folder = Path(work_root(spark))
+    before = set(folder.iterdir())
+    found = grid_join.near_vectors(vectors)
+    assert [path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before] == ["vector-classes"]
+    assert found.filter("kept").count() == 4
+
+
 def test_shared_passages_are_found_with_their_places(spark, rng):
     shared = sentence(rng, 70)
     texts = [sentence(rng, 100), sentence(rng, 30) + " " + shared + " " + sentence(rng, 40),
