@@ -11,12 +11,13 @@ the quality rules; the later steps let them pass, except that a mix has no use f
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, minhash, mixing, perplexity, pii
-from quarry.llm.storage import stored
+from quarry.llm.storage import concluded
 from quarry.sources.tables import read_table
 
 
@@ -74,8 +75,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``data_dir`` and return the tokenized mix."""
+    """Apply all stages to the ``documents`` table of ``data_dir`` and return the tokenized mix.
+
+    Of the tables that a stage stores, only its result stays.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = concluded(partial(stage, spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.slices import map_slices
-from quarry.llm.storage import stored
+from quarry.llm.storage import concluded, stored
 from quarry.llm.words import batches, mixed, word_hashes
 
 SHINGLE_WORDS = 5
@@ -148,6 +148,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = stored(sketches(texts, "id", "text", words), "sketches")
+    classes = concluded(lambda: _components(texts, sketched, words, percent), "classes")
+    key = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("set_key"))
+    found = (sketched.select("id", "n_shingles", key.alias("set_key")).join(classes, "set_key", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    return found.select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+
+
+def _components(texts: DataFrame, sketched: DataFrame, words: int, percent: int) -> DataFrame:
+    """(set_key, component): the smallest id that links reach from each set."""
     whole = sketched.filter((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     # equal sets are one class, named after its smallest id
     sets = stored(whole.groupBy("set_key").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "sets")
@@ -188,13 +198,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         links = links.unionByName(_linked(rest, likely, sets, texts, words, percent))
         labels = components(links)
 
-    classes = stored(sets.select("set_key", "id").join(labels, "id", "left")
-                     .select("set_key", F.coalesce("component", "id").alias("component")), "classes")
-    key = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("set_key"))
-    found = (sketched.select("id", "n_shingles", key.alias("set_key")).join(classes, "set_key", "left")
-             .withColumn("component", F.coalesce("component", "id")))
-    return found.select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"),
-                        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"))
+    return (sets.select("set_key", "id").join(labels, "id", "left")
+            .select("set_key", F.coalesce("component", "id").alias("component")))
 
 
 def _members(banded: DataFrame, labels: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     words = Counter()
         if words:
             yield from _count_ngrams(words)
-        del words
+        words = batch = text = None  # else the last texts stay in the worker's memory
         give_back()
 
     texts = docs.select(F.col(text_col).alias("text")).dropna()
@@ -272,7 +272,7 @@ def score(docs: DataFrame, model: list[tuple[np.ndarray, ...]], text_col: str =
             parts = [scorer.features([text.encode("utf-8", "replace") for text in texts.iloc[a:b]])
                      for a, b in zip([0, *cuts], [*cuts, len(texts)]) if b > a]
             yield pd.concat(parts, ignore_index=True) if parts else scorer.features([])
-        del scorer
+        scorer = texts = parts = None  # else the last texts stay in the worker's memory
         give_back()
 
     names = [part.split()[0] for part in f"{FEATURES}, {BAND_INPUTS}".split(", ")]

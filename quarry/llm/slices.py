@@ -61,6 +61,7 @@ def map_slices(rows: DataFrame, work_col: str, keep_cols: list[str], new: dict[s
         for part in slices(batches, size):
             columns = [*part.columns[1:], *work(part.column(0))]
             yield pa.RecordBatch.from_arrays(columns, names=[f"c{i}" for i in range(len(columns))])
+        part = columns = None  # else the last batch stays in the worker's memory
         give_back()
 
     types = [*(field.dataType for field in plain.schema.fields[1:]), *map(from_arrow_type, new.values())]

@@ -121,13 +121,16 @@ def test_comparing_vectors_moves_little_more_than_the_vectors(spark):
     assert [got[i]["n_links"] for i in range(len(vectors))] == [max(0, int(n) - 1) for n in (unit @ unit.T >= 0.95).sum(axis=1)]
 
 
-def test_tables_on_the_way_to_a_result_are_removed(spark):
+def test_tables_on_the_way_to_a_result_are_removed(spark, rng):
+    texts = [sentence(rng, 60) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:5])), "doc_id long, text string")
     vectors = spark.createDataFrame([(i, np.eye(4)[i % 4].tolist()) for i in range(20)], "vec_id long, embedding array<double>")
     folder = Path(work_root(spark))
     before = set(folder.iterdir())
-    found = grid_join.near_vectors(vectors)
-    assert [path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before] == ["vector-classes"]
-    assert found.filter("kept").count() == 4
+    found = minhash.near_duplicates(docs), grid_join.near_vectors(vectors)
+    left = sorted(path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before)
+    assert left == ["classes", "sketches", "vector-classes"]
+    assert [table.filter("kept").count() for table in found] == [20, 4]
 
 
 def test_shared_passages_are_found_with_their_places(spark, rng):
