event_domain_report: shuffle each user once, with the values seen

Symptom: the report shuffled 183 MB to describe a log of 0.04 GB.
Evidence: distinct users were counted over one row per column, value and user, each with its own count and times: 4.0 million of the 4.7 million shuffled rows.
Fix: gather the values seen with each user first, then count users per value; rows and times are summed up where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 423 s, shuffle 1.92 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.27 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 604 -> 34 MB; at 6 GB of input CPU 2983 -> 1129 s, shuffle 9.68 -> 2.70 GB, spill 7.63 -> 0.00 GB, read 2.96 -> 1.64 GB, longest task 84 -> 33 s, peak JVM execution memory of a task 671 -> 34 MB; with hot keys, at 1 GB of input CPU 377 -> 300 s, shuffle 1.72 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.26 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 537 -> 34 MB.

@@ -73,17 +73,20 @@ def domain_report(df: DataFrame, columns: Sequence[str], user: str, time: str,
     """Values of category columns with their row count, distinct users and time coverage.
 
     One row per (column, value), NULL being a value of its own. With ``overall_label`` (for example
-    the user column's name) one more row covers the whole table with value NULL. The columns are
-    stacked once and aggregated together, so the table is scanned once.
+    the user column's name) one more row covers the whole table with value NULL. To count users, the
+    values seen with each user are gathered first, so a user is shuffled once and not for every value.
+    This suits categories, where the distinct values of one user are few.
     Output: ``column_name, value, rows, users, first_event, last_event``.
     """
-    stacked = df.select(
-        F.col(user).alias("_user"), F.col(time).alias("_time"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
-                           for c in columns])),
-    )
-    per_value = stacked.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("_user").alias("users"),
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns]
+    rows = df.select(F.inline(F.array(*cells)), F.lit(1).alias("rows"), F.lit(0).alias("users"),
+                     F.col(time).alias("_time"))
+    seen = df.where(F.col(user).isNotNull()).groupBy(user).agg(
+        *[F.collect_set(cell).alias(f"_seen{i}") for i, cell in enumerate(cells)])
+    users = seen.select(F.inline(F.concat(*[f"_seen{i}" for i in range(len(cells))])),
+                        F.lit(0).alias("rows"), F.lit(1).alias("users"))
+    per_value = rows.unionByName(users, allowMissingColumns=True).groupBy("column_name", "value").agg(
+        F.sum("rows").alias("rows"), F.sum("users").alias("users"),
         F.min("_time").alias("first_event"), F.max("_time").alias("last_event"),
     )
     if overall_label is None:

@@ -3,6 +3,8 @@ collect rows."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,10 @@ def test_trim_bounds_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(total_area), LessThan(total_area," in plan
     assert "Or(IsNull(rooms),LessThan(rooms," in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("name", ["event_domain_report", "experiment_domain_report"])
+def test_domain_report_does_not_shuffle_users_for_every_value(spark, sf001, name):
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(job(name)(spark, sf001)))
+    assert any("user" in k for k in keys)
+    assert not any("user" in k and "value" in k for k in keys)

@@ -321,3 +321,21 @@ def test_broadcast_only_below_the_row_bound(spark):
     assert "BroadcastExchange" in small_plan
     assert "BroadcastExchange" not in large_plan
     assert small.count() == large.count() == 5000
+
+
+def test_domain_report_counts_nulls_repeats_and_an_empty_table(spark):
+    at = [dt.datetime(2025, 1, day) for day in range(1, 7)]
+    log = spark.createDataFrame([
+        ("u1", "RU", "web", at[1]), ("u1", "RU", "web", at[1]), ("u1", None, "web", at[4]), ("u2", "RU", "", at[2]),
+        (None, "RU", "app", at[5]), (None, None, "app", None),
+    ], "user string, country string, platform string, ts timestamp_ntz")
+
+    def report(df):
+        return {tuple(r) for r in quality.domain_report(df, ["country", "platform"], "user", "ts", "all").collect()}
+
+    assert report(log) == {
+        ("country", "RU", 4, 2, at[1], at[5]), ("country", None, 2, 1, at[4], at[4]),
+        ("platform", "web", 3, 1, at[1], at[4]), ("platform", "", 1, 1, at[2], at[2]),
+        ("platform", "app", 2, 0, at[5], at[5]), ("all", None, 6, 2, at[1], at[5]),
+    }
+    assert report(log.limit(0)) == {("all", None, 0, 0, None, None)}
