experiment_domain_report: count the whole table in the same pass

Symptom: the report shuffled 112 MB to describe a log of 0.02 GB.
Evidence: users were shuffled for every value they had, and once more, in a pass over the log of its own, for the row that covers the whole table.
Fix: with each user now shuffled once with the values seen, the whole table counts as one more value, so the second pass and its shuffle go.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 290 -> 255 s, shuffle 1.25 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 34 MB; at 6 GB of input CPU 2214 -> 722 s, shuffle 6.03 -> 1.53 GB, spill 5.00 -> 0.00 GB, read 1.36 -> 0.79 GB, longest task 98 -> 23 s, peak JVM execution memory of a task 885 -> 34 MB; with hot keys, at 1 GB of input CPU 360 -> 261 s, shuffle 1.12 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.13 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 403 -> 34 MB.

@@ -78,25 +78,27 @@ def domain_report(df: DataFrame, columns: Sequence[str], user: str, time: str,
     This suits categories, where the distinct values of one user are few.
     Output: ``column_name, value, rows, users, first_event, last_event``.
     """
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns]
-    rows = df.select(F.inline(F.array(*cells)), F.lit(1).alias("rows"), F.lit(0).alias("users"),
-                     F.col(time).alias("_time"))
+    def cell(position: int, value: Column) -> Column:
+        # Told apart by position, as the overall label may be the name of a column too.
+        return F.struct(F.lit(position).alias("_column"), value.cast("string").alias("value"))
+
+    names, cells, overall = [*columns], [cell(i, F.col(f"`{c}`")) for i, c in enumerate(columns)], []
+    if overall_label is not None:
+        names, overall = [*columns, overall_label], [cell(len(columns), F.lit(None))]
+
+    rows = df.select(F.inline(F.array(*cells, *overall)), F.col(time).alias("_time"),
+                     F.lit(1).alias("rows"), F.lit(0).alias("users"))
     seen = df.where(F.col(user).isNotNull()).groupBy(user).agg(
-        *[F.collect_set(cell).alias(f"_seen{i}") for i, cell in enumerate(cells)])
-    users = seen.select(F.inline(F.concat(*[f"_seen{i}" for i in range(len(cells))])),
-                        F.lit(0).alias("rows"), F.lit(1).alias("users"))
-    per_value = rows.unionByName(users, allowMissingColumns=True).groupBy("column_name", "value").agg(
+        F.concat(*[F.collect_set(c) for c in cells], *[F.array(c) for c in overall]).alias("_seen"))
+    counted = rows.unionByName(seen.select(F.inline("_seen"), F.lit(1).alias("users")), allowMissingColumns=True)
+    if overall:  # an empty table has this row too
+        none = df.sparkSession.range(1).select(F.inline(F.array(*overall)), F.lit(0).alias("rows"), F.lit(0).alias("users"))
+        counted = counted.unionByName(none, allowMissingColumns=True)
+    return counted.groupBy("_column", "value").agg(
         F.sum("rows").alias("rows"), F.sum("users").alias("users"),
         F.min("_time").alias("first_event"), F.max("_time").alias("last_event"),
-    )
-    if overall_label is None:
-        return per_value
-    overall = df.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(user)).alias("users"),
-        F.min(time).alias("first_event"), F.max(time).alias("last_event"),
-    ).select(F.lit(overall_label).alias("column_name"), F.lit(None).cast("string").alias("value"),
-             "rows", "users", "first_event", "last_event")
-    return per_value.unionByName(overall)
+    ).select(F.array(*[F.lit(n) for n in names])[F.col("_column")].alias("column_name"),
+             "value", "rows", "users", "first_event", "last_event")
 
 
 @dataclass(frozen=True)

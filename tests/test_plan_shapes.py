@@ -60,3 +60,10 @@ def test_domain_report_does_not_shuffle_users_for_every_value(spark, sf001, name
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(job(name)(spark, sf001)))
     assert any("user" in k for k in keys)
     assert not any("user" in k and "value" in k for k in keys)
+
+
+@pytest.mark.parametrize("name", ["event_domain_report", "experiment_domain_report"])
+def test_domain_report_shuffles_users_once_for_all_its_rows(spark, sf001, name):
+    plan = _plan(job(name)(spark, sf001))
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id", plan)) == 1
+    assert plan.count("FileScan") == 2  # the users, and the rows with their times

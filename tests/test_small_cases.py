@@ -339,3 +339,11 @@ def test_domain_report_counts_nulls_repeats_and_an_empty_table(spark):
         ("platform", "app", 2, 0, at[5], at[5]), ("all", None, 6, 2, at[1], at[5]),
     }
     assert report(log.limit(0)) == {("all", None, 0, 0, None, None)}
+
+
+def test_domain_report_keeps_the_overall_row_apart_from_a_column_of_that_name(spark):
+    log = spark.createDataFrame([("u1", 1), ("u1", 2), (None, 3)], "user string, ts int")
+    report = quality.domain_report(log, ["user"], "user", "ts", overall_label="user")
+    assert sorted(map(tuple, report.collect()), key=str) == [
+        ("user", "u1", 2, 1, 1, 2), ("user", None, 1, 0, 3, 3), ("user", None, 3, 1, 1, 3)]
+    assert quality.domain_report(log, ["user"], "user", "ts").count() == 2
